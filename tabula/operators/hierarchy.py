@@ -11,10 +11,12 @@ recursive query, and no round depends on Spark's recursion limits.
   distances per round; its size is the sum of all depths, which is the size of the
   answer.
 
-Every round is checkpointed to ``spark.checkpoint.dir``: plans stay short and a lost
-executor only repeats the current round. A small, exactly counted side of a round's
-join is broadcast; otherwise both sides are shuffled and AQE splits skewed keys
-(one manager can have a large share of all nodes below it).
+Every round is written to a table under ``spark.checkpoint.dir``: plans stay short and
+a lost executor only repeats the current round; the round's counts are observed by
+the write itself. Nodes whose walk has ended are kept in their own pieces and never
+move again; only the active ones are joined. A small, exactly counted side of a
+round's join is broadcast; otherwise both sides are shuffled and AQE splits skewed
+keys (one manager can have a large share of all nodes below it).
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabula.session import materialize
+from tabula.session import materialize_observed
 
 # A round's side is broadcast only while its exactly counted size stays below this
 # many rows (a few tens of bytes each).
@@ -53,18 +55,19 @@ def ancestor_pairs(
     still the last ancestor. Node ids must be unique, which makes every pair unique.
     Raises :class:`CycleError` if any node is its own ancestor.
     """
-    base = materialize(
+    loop_count = F.count(F.when(F.col("node") == F.col("ancestor"), 1))
+    base, stats = materialize_observed(
         nodes.where(F.col(parent).isNotNull()).select(
             F.col(node).alias("node"),
             F.col(parent).alias("ancestor"),
             F.lit(1).alias("distance"),
-        )
+        ),
+        rows=F.count(F.lit(1)),
+        loops=loop_count,
     )
     pieces = [base]
     frontier, step = base, 1
-    frontier_rows, loops = base.agg(
-        F.count(F.lit(1)), F.count(F.when(F.col("node") == F.col("ancestor"), 1))
-    ).first()
+    frontier_rows, loops = stats["rows"], stats["loops"]
     while True:
         if loops:
             raise CycleError(f"reporting cycle: {loops} node(s) are their own ancestor")
@@ -80,18 +83,17 @@ def ancestor_pairs(
             frontier_rows,
             broadcast_rows,
         )
-        fresh = materialize(
+        step *= 2
+        fresh, stats = materialize_observed(
             known.join(hop, known["node"] == hop["via"]).select(
                 F.col("start").alias("node"),
                 F.col("ancestor"),
                 (F.col("d0") + F.col("distance")).alias("distance"),
-            )
+            ),
+            frontier=F.count(F.when(F.col("distance") == step, 1)),
+            loops=loop_count,
         )
-        step *= 2
-        frontier_rows, loops = fresh.agg(
-            F.count(F.when(F.col("distance") == step, 1)),
-            F.count(F.when(F.col("node") == F.col("ancestor"), 1)),
-        ).first()
+        frontier_rows, loops = stats["frontier"], stats["loops"]
         pieces.append(fresh)
         frontier = fresh.where(F.col("distance") == step)
     return reduce(DataFrame.unionByName, pieces)
@@ -118,42 +120,50 @@ def subtree_members(
     ids = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
     # A parent id that is not a node ends the walk: it has no ancestors to jump to.
     known_ids = ids.select(F.col("node").alias("parent_id"))
-    state = materialize(
+    is_root = F.col("node") == root_id
+    root_seen_metric = F.coalesce(F.max(F.when(is_root, F.col("seen"))), F.lit(False))
+    first, stats = materialize_observed(
         ids.join(known_ids, ids["parent"] == known_ids["parent_id"], "left").select(
             "node",
             F.col("parent_id").alias("jump"),
             F.coalesce(F.col("parent") == F.lit(root_id), F.lit(False)).alias("seen"),
-        )
+        ),
+        total=F.count(F.lit(1)),
+        active=F.count("jump"),
+        root_rows=F.count(F.when(is_root, 1)),
+        root_seen=root_seen_metric,
     )
-    total, active, root_rows, root_seen = state.agg(
-        F.count(F.lit(1)),
-        F.count("jump"),
-        F.count(F.when(F.col("node") == root_id, 1)),
-        F.max(F.when(F.col("node") == root_id, F.col("seen"))),
-    ).first()
-    if not root_rows:
-        return state.where(F.lit(False)).select("node").withColumnRenamed("node", node)
+    total, active_rows, root_seen = stats["total"], stats["active"], stats["root_seen"]
+    if not stats["root_rows"]:
+        return first.where(F.lit(False)).select(F.col("node").alias(node))
+    finished = [first.where(F.col("jump").isNull())]
+    active = first.where(F.col("jump").isNotNull())
     reach = 1
     while True:
         if root_seen:
             raise CycleError(f"reporting cycle: walking down from {root_id} returns to it")
         # Stop when every walk has ended; a walk that never ends is caught in a cycle
         # above the root, and after ``total`` steps it has passed every node it can reach.
-        if not active or reach >= total:
+        if not active_rows or reach >= total:
             break
-        moving = _maybe_broadcast(state.where(F.col("jump").isNotNull()), active, broadcast_rows)
-        target = state.select(
+        current = reduce(DataFrame.unionByName, [*finished, active])
+        target = current.select(
             F.col("node").alias("t_node"), F.col("jump").alias("t_jump"), F.col("seen").alias("t_seen")
         )
-        moved = moving.join(target, moving["jump"] == target["t_node"]).select(
-            "node", F.col("t_jump").alias("jump"), (F.col("seen") | F.col("t_seen")).alias("seen")
+        moving = _maybe_broadcast(active, active_rows, broadcast_rows)
+        moved, stats = materialize_observed(
+            moving.join(target, moving["jump"] == target["t_node"]).select(
+                "node", F.col("t_jump").alias("jump"), (F.col("seen") | F.col("t_seen")).alias("seen")
+            ),
+            active=F.count("jump"),
+            root_seen=root_seen_metric,
         )
-        state = materialize(state.where(F.col("jump").isNull()).unionByName(moved))
         reach *= 2
-        active, root_seen = state.agg(
-            F.count("jump"), F.max(F.when(F.col("node") == root_id, F.col("seen")))
-        ).first()
-    return state.where((F.col("node") == root_id) | F.col("seen")).select(F.col("node").alias(node))
+        active_rows, root_seen = stats["active"], stats["root_seen"]
+        finished.append(moved.where(F.col("jump").isNull()))
+        active = moved.where(F.col("jump").isNotNull())
+    everyone = reduce(DataFrame.unionByName, [*finished, active])
+    return everyone.where((F.col("node") == root_id) | F.col("seen")).select(F.col("node").alias(node))
 
 
 def direct_report_counts(nodes: DataFrame, parent: str = "managerid", name: str = "direct_reports") -> DataFrame:

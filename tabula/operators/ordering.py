@@ -20,8 +20,8 @@ def with_row_numbers(df: DataFrame, *order: Column, name: str = "row_no") -> Dat
     """Add ``name``: the 1-based place of each row in ``order``.
 
     ``order`` must be total (end it with a unique key) for the numbers to be
-    reproducible. The range-sorted rows are checkpointed once so the partition
-    layout that the numbering depends on is fixed on reliable storage.
+    reproducible. The range-sorted rows are written once with their positions, so
+    the partition layout that the numbering depends on is fixed on reliable storage.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     indexed = materialize(ordered.withColumn("__pos", F.monotonically_increasing_id()))

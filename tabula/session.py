@@ -2,15 +2,16 @@
 
 Iterative operators (the hierarchy walks) must cut their lineage between rounds,
 otherwise the plan grows with every round and a lost executor would replay all of
-them. They do that with ``DataFrame.checkpoint``, which writes to the folder the
-cluster names in ``spark.checkpoint.dir``.
+them. They write each round as a table under the folder the cluster names in
+``spark.checkpoint.dir`` and continue from that table.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,10 +54,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder now and return a DataFrame reading it back.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    The result has no lineage beyond the written files, keeps the partitioning of
-    ``df`` and survives the loss of any executor.
+    The result has no lineage beyond the written files, so it survives the loss of
+    any executor. Unlike ``DataFrame.checkpoint`` on an uncached plan, the rows are
+    computed once, and many small round outputs are packed into few read partitions.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize_observed(df)[0]
+
+
+def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregate ``metrics`` over the written rows.
+
+    The metrics are computed by the write job itself (``DataFrame.observe``), so a
+    round's statistics cost no extra pass over its output.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tabula-{uuid.uuid4().hex}"
+    if metrics:
+        observation = Observation(f"tabula-{uuid.uuid4().hex}")
+        df.observe(observation, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
+        values = observation.get
+    else:
+        df.write.parquet(path)
+        values = {}
+    return spark.read.parquet(path), values
