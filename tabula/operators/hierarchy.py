@@ -37,10 +37,29 @@ class CycleError(ValueError):
     """Raised when following parents from a node leads back to that node."""
 
 
+# Parent steps taken by plain joins before the first doubling round: the first
+# written table already knows every ancestor up to this distance.
+FIRST_HOPS = 4
+
+
 def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
+def _first_hops(nodes: DataFrame, node: str, parent: str, hops: int = FIRST_HOPS) -> DataFrame:
+    """``(node, p1 .. p<hops>)``: the ancestors 1..hops steps up, NULL past the end.
+
+    ``p(d+1)`` is the parent of ``p(d)`` when ``p(d)`` is a node, so a parent id that is
+    not a node is the last ancestor of its walk.
+    """
+    edges = nodes.select(F.col(node).alias("_id"), F.col(parent).alias("_up"))
+    walk = nodes.select(F.col(node).alias("node"), F.col(parent).alias("p1"))
+    for d in range(1, hops):
+        step = edges.select(F.col("_id").alias(f"_at{d}"), F.col("_up").alias(f"p{d + 1}"))
+        walk = walk.join(step, walk[f"p{d}"] == step[f"_at{d}"], "left").drop(f"_at{d}")
+    return walk
+
+
 def ancestor_pairs(
     nodes: DataFrame,
     node: str = "employeeid",
@@ -56,18 +75,22 @@ def ancestor_pairs(
     Raises :class:`CycleError` if any node is its own ancestor.
     """
     loop_count = F.count(F.when(F.col("node") == F.col("ancestor"), 1))
+    step = FIRST_HOPS
+    walk = _first_hops(nodes, node, parent, step)
+    near = walk.select(
+        "node",
+        F.explode(
+            F.array(*[F.struct(F.col(f"p{d}").alias("ancestor"), F.lit(d).alias("distance")) for d in range(1, step + 1)])
+        ).alias("a"),
+    ).select("node", "a.ancestor", "a.distance")
     base, stats = materialize_observed(
-        nodes.where(F.col(parent).isNotNull()).select(
-            F.col(node).alias("node"),
-            F.col(parent).alias("ancestor"),
-            F.lit(1).alias("distance"),
-        ),
-        rows=F.count(F.lit(1)),
+        near.where(F.col("ancestor").isNotNull()),
+        frontier=F.count(F.when(F.col("distance") == step, 1)),
         loops=loop_count,
     )
     pieces = [base]
-    frontier, step = base, 1
-    frontier_rows, loops = stats["rows"], stats["loops"]
+    frontier = base.where(F.col("distance") == step)
+    frontier_rows, loops = stats["frontier"], stats["loops"]
     while True:
         if loops:
             raise CycleError(f"reporting cycle: {loops} node(s) are their own ancestor")
@@ -117,16 +140,20 @@ def subtree_members(
     (whether the root is among its first ``2**k`` ancestors); a round sets
     ``seen |= seen[jump]`` and ``jump = jump[jump]``.
     """
-    ids = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
-    # A parent id that is not a node ends the walk: it has no ancestors to jump to.
-    known_ids = ids.select(F.col("node").alias("parent_id"))
+    hops = FIRST_HOPS
+    walk = _first_hops(nodes, node, parent, hops)
+    # The jump target must be a node for the inner joins of later rounds; a last
+    # ancestor that is not a node ends the walk.
+    known_ids = nodes.select(F.col(node).alias("_known"))
+    walk = walk.join(known_ids, walk[f"p{hops}"] == known_ids["_known"], "left")
     is_root = F.col("node") == root_id
     root_seen_metric = F.coalesce(F.max(F.when(is_root, F.col("seen"))), F.lit(False))
     first, stats = materialize_observed(
-        ids.join(known_ids, ids["parent"] == known_ids["parent_id"], "left").select(
+        walk.select(
             "node",
-            F.col("parent_id").alias("jump"),
-            F.coalesce(F.col("parent") == F.lit(root_id), F.lit(False)).alias("seen"),
+            F.col("_known").alias("jump"),
+            F.coalesce(F.greatest(*[F.col(f"p{d}") == F.lit(root_id) for d in range(1, hops + 1)]), F.lit(False))
+            .alias("seen"),
         ),
         total=F.count(F.lit(1)),
         active=F.count("jump"),
@@ -138,7 +165,7 @@ def subtree_members(
         return first.where(F.lit(False)).select(F.col("node").alias(node))
     finished = [first.where(F.col("jump").isNull())]
     active = first.where(F.col("jump").isNotNull())
-    reach = 1
+    reach = hops
     while True:
         if root_seen:
             raise CycleError(f"reporting cycle: walking down from {root_id} returns to it")
