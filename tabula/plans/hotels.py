@@ -97,14 +97,17 @@ def stays(booking: DataFrame, room: DataFrame, hotel: DataFrame) -> DataFrame:
 
 def guest_visit_totals(booking: DataFrame, room: DataFrame, hotel: DataFrame, guest: DataFrame) -> DataFrame:
     """One row per guest with at least one visit, with every per-guest figure the
-    reports use. Catalyst prunes the aggregates a report does not read."""
+    reports use. Catalyst prunes the aggregates a report does not read.
+
+    Booking keys are unique, so ``total_bookings`` (a row count) is also the number
+    of distinct bookings and needs no distinct aggregation.
+    """
     per_guest = (
         stays(booking, room, hotel)
         .where(F.col("id_customer").isNotNull())
         .groupBy("id_customer")
         .agg(
             F.count(F.lit(1)).alias("total_bookings"),
-            F.count_distinct("id_booking").alias("distinct_bookings"),
             F.count_distinct("id_hotel").alias("distinct_hotels"),
             F.count_distinct("hotel_name").alias("distinct_hotel_names"),
             F.avg("nights").alias("avg_stay"),
@@ -164,14 +167,14 @@ def high_spend_guests(
     totals = guest_visit_totals(t["booking"], t["room"], t["hotel"], t["guest"])
     return (
         totals.where(
-            (F.col("distinct_bookings") > bookings_over)
+            (F.col("total_bookings") > bookings_over)
             & (F.col("distinct_hotels") > hotels_over)
             & (F.col("spend") > spent_over)
         )
         .select(
             "id_customer",
             "name",
-            F.col("distinct_bookings").alias("total_bookings"),
+            "total_bookings",
             round_half_up("spend", 2).cast("decimal(38,2)").alias("total_spent"),
             F.col("distinct_hotels").alias("unique_hotels"),
         )
@@ -245,8 +248,17 @@ def multi_count_distinct(spark: SparkSession, source: Source) -> DataFrame:
     in two phases, so no group's distinct values are ever held in one buffer.
     """
     t = open_tables(spark, source)
-    totals = guest_visit_totals(t["booking"], t["room"], t["hotel"], t["guest"])
-    return totals.select("id_customer", "distinct_bookings", "distinct_hotels", "distinct_hotel_names")
+    per_guest = (
+        stays(t["booking"], t["room"], t["hotel"])
+        .where(F.col("id_customer").isNotNull())
+        .groupBy("id_customer")
+        .agg(
+            F.count_distinct("id_booking").alias("distinct_bookings"),
+            F.count_distinct("id_hotel").alias("distinct_hotels"),
+            F.count_distinct("hotel_name").alias("distinct_hotel_names"),
+        )
+    )
+    return t["guest"].select("id_customer").join(per_guest, "id_customer")
 
 
 def sum_by_group(spark: SparkSession, source: Source) -> DataFrame:
