@@ -1,0 +1,5 @@
+"""Incremental maintenance of report inputs with Structured Streaming."""
+
+from tabula.streaming.race_results import car_statistics_from_rollup, start_car_statistics_rollup
+
+__all__ = ["car_statistics_from_rollup", "start_car_statistics_rollup"]
