@@ -6,7 +6,7 @@ form a forest stored as parent pointers), ``departments``, ``roles``,
 and ``tasks(taskid, taskname, assignedto)``.
 
 Walks over the reporting lines use the path-doubling operators of
-:mod:`tabula.operators.hierarchy`: about ``log2(depth)`` checkpointed rounds, with no
+:mod:`tabula.operators.hierarchy`: about ``log2(depth)`` rounds written to reliable storage, with no
 recursion depth or row limit. Project and task lists are reduced to one row per
 department and per assignee *before* they meet the employees, so no employee is
 paired with every task of its department.
@@ -207,6 +207,24 @@ def descendant_count(spark: SparkSession, source: Source, role_id: int = 1) -> D
     return manager_descendant_counts(employees, role_id)
 
 
+def reporting_depth(spark: SparkSession, source: Source) -> DataFrame:
+    """Every employee with the number of managers above it and the id at the top of
+    its chain: the last manager reached (a head, or an id naming no employee), or the
+    employee itself when it has no manager."""
+    employees = open_tables(spark, source)["employees"]
+    pairs = ancestor_pairs(employees)
+    per_node = pairs.groupBy("node").agg(
+        F.count(F.lit(1)).alias("levels_above"),
+        F.max_by("ancestor", "distance").alias("top_id"),
+    )
+    ids = employees.select("employeeid")
+    return ids.join(per_node, ids["employeeid"] == per_node["node"], "left").select(
+        "employeeid",
+        F.coalesce("levels_above", F.lit(0)).cast("bigint").alias("levels_above"),
+        F.coalesce("top_id", "employeeid").alias("top_id"),
+    )
+
+
 # --------------------------------------------------------------------------- single operators over the chart
 
 
@@ -368,6 +386,19 @@ WHERE ancestorid IN (SELECT employeeid FROM employees WHERE roleid = 1)
 GROUP BY ancestorid
 """
 
+REPORTING_DEPTH_SQL = """
+WITH RECURSIVE up(employeeid, ancestorid, distance) AS (
+  SELECT employeeid, managerid, 1 FROM employees WHERE managerid IS NOT NULL
+  UNION ALL
+  SELECT u.employeeid, e.managerid, u.distance + 1 FROM up u JOIN employees e ON e.employeeid = u.ancestorid
+  WHERE e.managerid IS NOT NULL
+), per AS (
+  SELECT employeeid, count(*) AS levels_above, arg_max(ancestorid, distance) AS top_id FROM up GROUP BY employeeid
+)
+SELECT e.employeeid, coalesce(p.levels_above, 0) AS levels_above, coalesce(p.top_id, e.employeeid) AS top_id
+FROM employees e LEFT JOIN per p ON p.employeeid = e.employeeid
+"""
+
 GROUP_BY_KEYS_SQL = "SELECT departmentid, roleid, count(*) AS headcount FROM employees GROUP BY departmentid, roleid"
 
 LEFT_JOIN_LOOKUP_SQL = """

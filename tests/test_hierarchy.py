@@ -100,3 +100,18 @@ def test_roster_results_do_not_depend_on_partitioning(spark):
     base = [tuple(r) for r in organisation.org_workload(spark, src).collect()]
     spread = {k: v.repartition(5) for k, v in src.items()}
     assert [tuple(r) for r in organisation.org_workload(spark, spread).collect()] == base
+
+
+def test_reporting_depth_matches_walking_up(spark):
+    rows = random_forest(3, 200)
+    parent = {e: m for e, _, m, _, _ in rows}
+    expected = {}
+    for e in parent:
+        k, cur, top = 0, parent[e], e
+        while cur is not None:
+            k, top = k + 1, cur
+            cur = parent.get(cur)
+        expected[e] = (k, top)
+    src = {"employees": employees_df(spark, rows)}
+    got = {r.employeeid: (r.levels_above, r.top_id) for r in organisation.reporting_depth(spark, src).collect()}
+    assert got == expected

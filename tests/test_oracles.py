@@ -35,7 +35,7 @@ CASES = [
         "org_roster", "org_workload", "managers_with_reports", "employee_project_lists",
         "employee_task_summary", "subordinate_totals", "subtree", "transitive_closure",
         "direct_report_count", "descendant_count", "group_by_keys", "left_join_lookup",
-        "left_join_children", "semi_join", "distinct_string_list", "union_all",
+        "left_join_children", "semi_join", "distinct_string_list", "union_all", "reporting_depth",
     ]
 ]
 
