@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Tables written by :func:`materialize_observed`, per Spark application, so that a
+# caller can release them once the results that read them have been consumed.
+_WRITTEN: dict[str, list[str]] = {}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "tabula") -> SparkSession:
     """A local session tuned for small inputs (tests, examples, benchmarks on one machine)."""
@@ -71,6 +75,7 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tabula-{uuid.uuid4().hex}"
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     if metrics:
         observation = Observation(f"tabula-{uuid.uuid4().hex}")
         df.observe(observation, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
@@ -79,3 +84,18 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
         df.write.parquet(path)
         values = {}
     return spark.read.parquet(path), values
+
+
+def release_round_tables(spark: SparkSession) -> int:
+    """Delete the round tables this application has written; returns how many.
+
+    Call it only after every DataFrame returned by the iterative operators has been
+    consumed: those DataFrames read the tables lazily.
+    """
+    paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)
+    return len(paths)

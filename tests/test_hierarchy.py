@@ -115,3 +115,13 @@ def test_reporting_depth_matches_walking_up(spark):
     src = {"employees": employees_df(spark, rows)}
     got = {r.employeeid: (r.levels_above, r.top_id) for r in organisation.reporting_depth(spark, src).collect()}
     assert got == expected
+
+
+def test_round_tables_can_be_released_after_use(spark):
+    from tabula.session import release_round_tables
+
+    release_round_tables(spark)
+    src = {"employees": employees_df(spark, chain(20))}
+    assert organisation.transitive_closure(spark, src).count() == 190
+    assert release_round_tables(spark) > 0
+    assert release_round_tables(spark) == 0
