@@ -11,6 +11,7 @@ from tabula.functions.expressions import (
     round_half_up,
     sorted_distinct_list,
     stay_cost,
+    text_order,
     tier_label,
     tier_of_mean,
     tier_of_value,
@@ -29,6 +30,7 @@ __all__ = [
     "round_half_up",
     "sorted_distinct_list",
     "stay_cost",
+    "text_order",
     "tier_label",
     "tier_of_mean",
     "tier_of_value",

@@ -26,15 +26,26 @@ def _dec(value) -> Column:
     return F.lit(Decimal(str(value)))
 
 
-def sorted_distinct_list(c: Column | str, sep: str = ", ") -> Column:
-    """Aggregate: the distinct non-null values sorted by code point and joined with ``sep``.
-
-    NULL, never an empty string, when the group has no value. Partial aggregation
-    deduplicates on the map side, so only one value per distinct string and group is
-    shuffled; one group's distinct values must still fit in one task's memory.
+def sorted_distinct_list(c: Column | str, sep: str = ", ", collation: str | None = None) -> Column:
+    """Aggregate: the distinct non-null values sorted and joined with ``sep``.
+
+    Values sort by code point, or by ``collation`` (a Spark collation name such as
+    ``"UNICODE"`` or ``"ru"``) when given. NULL, never an empty string, when the group
+    has no value. Without a collation, partial aggregation deduplicates on the map
+    side, so only one value per distinct string and group is shuffled; with one,
+    values are deduplicated after collection. One group's values must fit in one
+    task's memory.
     """
-    values = F.array_sort(F.collect_set(_col(c)))
-    return F.when(F.size(values) > 0, F.array_join(values, sep))
+    if collation is None:
+        values = F.array_sort(F.collect_set(_col(c)))
+        return F.when(F.size(values) > 0, F.array_join(values, sep))
+    values = F.array_sort(F.array_distinct(F.collect_list(F.collate(_col(c), collation))))
+    return F.when(F.size(values) > 0, F.array_join(values, sep).cast("string"))
+
+
+def text_order(c: Column | str, collation: str | None = None) -> Column:
+    """A sort key for text: code point order, or ``collation`` when given."""
+    return _col(c) if collation is None else F.collate(_col(c), collation)
 
 
 def distinct_count_of_set(c: Column | str) -> Column:

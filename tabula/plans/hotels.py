@@ -122,7 +122,11 @@ def guest_visit_totals(booking: DataFrame, room: DataFrame, hotel: DataFrame, gu
 
 
 def repeat_guests(
-    spark: SparkSession, source: Source, bookings_over: int = 2, hotels_over: int = 1
+    spark: SparkSession,
+    source: Source,
+    bookings_over: int = 2,
+    hotels_over: int = 1,
+    collation: str | None = None,
 ) -> DataFrame:
     """Guests with more than ``bookings_over`` visits across more than ``hotels_over``
     distinct hotel names, with the sorted name list and mean stay in nights."""
@@ -134,7 +138,7 @@ def repeat_guests(
         .agg(
             F.count(F.lit(1)).alias("total_bookings"),
             distinct_count_of_set("hotel_name").alias("hotel_names"),
-            sorted_distinct_list("hotel_name").alias("hotel_list"),
+            sorted_distinct_list("hotel_name", collation=collation).alias("hotel_list"),
             F.avg("nights").alias("avg_stay"),
         )
         .where((F.col("total_bookings") > bookings_over) & (F.col("hotel_names") > hotels_over))
@@ -182,7 +186,9 @@ def high_spend_guests(
     )
 
 
-def guest_hotel_preference(spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS) -> DataFrame:
+def guest_hotel_preference(
+    spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS, collation: str | None = None
+) -> DataFrame:
     """Each visiting guest with the highest price tier among hotels visited and the
     sorted list of their names; ordered cheap, mid, expensive."""
     t = open_tables(spark, source)
@@ -194,7 +200,10 @@ def guest_hotel_preference(spark: SparkSession, source: Source, bounds: tuple =
         .join(rooms, "id_room")
         .join(tiers, "id_hotel")
         .groupBy("id_customer")
-        .agg(F.max("tier").alias("tier"), sorted_distinct_list("hotel_name").alias("visited_hotels"))
+        .agg(
+            F.max("tier").alias("tier"),
+            sorted_distinct_list("hotel_name", collation=collation).alias("visited_hotels"),
+        )
     )
     people = t["guest"].select("id_customer", "name")
     return (

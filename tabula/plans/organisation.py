@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.functions import distinct_count_of_set, sorted_distinct_list
+from tabula.functions import distinct_count_of_set, sorted_distinct_list, text_order
 from tabula.operators import ancestor_pairs, descendant_counts, direct_report_counts, subtree_members
 from tabula.sources import Source, open_tables
 
@@ -34,26 +34,26 @@ ROSTER_COLUMNS = [
 # --------------------------------------------------------------------------- building blocks
 
 
-def department_projects(projects: DataFrame) -> DataFrame:
+def department_projects(projects: DataFrame, collation: str | None = None) -> DataFrame:
     """Per department: its distinct project names as a sorted list, and how many."""
     return (
         projects.where(F.col("departmentid").isNotNull())
         .groupBy("departmentid")
         .agg(
-            sorted_distinct_list("projectname").alias("projectnames"),
+            sorted_distinct_list("projectname", collation=collation).alias("projectnames"),
             distinct_count_of_set("projectname").alias("project_count"),
         )
     )
 
 
-def assignee_tasks(tasks: DataFrame) -> DataFrame:
+def assignee_tasks(tasks: DataFrame, collation: str | None = None) -> DataFrame:
     """Per assignee (NULL included): task count and the sorted distinct task names.
 
     Task keys are unique, so counting rows counts distinct tasks.
     """
     return tasks.groupBy("assignedto").agg(
         F.count("taskid").alias("totaltasks"),
-        sorted_distinct_list("taskname").alias("tasknames"),
+        sorted_distinct_list("taskname", collation=collation).alias("tasknames"),
     )
 
 
@@ -65,23 +65,26 @@ def roster_details(
     tasks: DataFrame,
     *,
     narrow_tasks: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Enrich employee rows with department and role names and the project and task lists.
 
     Every lookup is a left join on a key, so nothing is dropped and a missing or NULL
     id gives NULL. With ``narrow_tasks`` the tasks are first cut to the members'
-    keys (a semi join), which pays off when the members are few.
+    keys (a semi join), which pays off when the members are few. ``collation`` orders
+    the lists (code point order by default).
     """
     depts = departments.select("departmentid", "departmentname")
     role_names = roles.select("roleid", "rolename")
     if narrow_tasks:
         keys = members.select(F.col("employeeid").alias("assignedto"))
         tasks = tasks.join(keys, "assignedto", "left_semi")
-    per_assignee = assignee_tasks(tasks.where(F.col("assignedto").isNotNull()))
+    per_assignee = assignee_tasks(tasks.where(F.col("assignedto").isNotNull()), collation)
+    lists = department_projects(projects, collation).select("departmentid", "projectnames")
     return (
         members.join(depts, "departmentid", "left")
         .join(role_names, "roleid", "left")
-        .join(department_projects(projects).select("departmentid", "projectnames"), "departmentid", "left")
+        .join(lists, "departmentid", "left")
         .join(per_assignee, members["employeeid"] == per_assignee["assignedto"], "left")
         .withColumnRenamed("name", "employeename")
         .withColumn("totaltasks", F.coalesce("totaltasks", F.lit(0)).cast("bigint"))
@@ -110,31 +113,42 @@ def manager_descendant_counts(employees: DataFrame, role_id: int = 1) -> DataFra
 # --------------------------------------------------------------------------- reports
 
 
-def org_roster(spark: SparkSession, source: Source, root_id: int = 1) -> DataFrame:
+def org_roster(
+    spark: SparkSession, source: Source, root_id: int = 1, collation: str | None = None
+) -> DataFrame:
     """The head ``root_id`` and everyone below it, with department, role, the
-    department's projects and the employee's own tasks; ordered by name."""
+    department's projects and the employee's own tasks; ordered by name (code point
+    order, or ``collation`` for names and lists)."""
     t = open_tables(spark, source)
     members = subtree_rows(t["employees"], root_id)
-    details = roster_details(members, t["departments"], t["roles"], t["projects"], t["tasks"])
-    return details.orderBy("employeename", "employeeid").select(*ROSTER_COLUMNS)
+    details = roster_details(
+        members, t["departments"], t["roles"], t["projects"], t["tasks"], collation=collation
+    )
+    return details.orderBy(text_order("employeename", collation), "employeeid").select(*ROSTER_COLUMNS)
 
 
-def org_workload(spark: SparkSession, source: Source, root_id: int = 1) -> DataFrame:
+def org_workload(
+    spark: SparkSession, source: Source, root_id: int = 1, collation: str | None = None
+) -> DataFrame:
     """The roster of ``root_id`` with each member's task count and direct-report count."""
     t = open_tables(spark, source)
     employees = t["employees"]
     members = subtree_rows(employees, root_id)
     direct = direct_report_counts(employees, name="totalsubordinates").withColumnRenamed("managerid", "_manager")
-    details = roster_details(members, t["departments"], t["roles"], t["projects"], t["tasks"])
+    details = roster_details(
+        members, t["departments"], t["roles"], t["projects"], t["tasks"], collation=collation
+    )
     return (
         details.join(direct, details["employeeid"] == direct["_manager"], "left")
         .withColumn("totalsubordinates", F.coalesce("totalsubordinates", F.lit(0)).cast("bigint"))
-        .orderBy("employeename", "employeeid")
+        .orderBy(text_order("employeename", collation), "employeeid")
         .select(*ROSTER_COLUMNS, "totaltasks", "totalsubordinates")
     )
 
 
-def managers_with_reports(spark: SparkSession, source: Source, role_id: int = 1) -> DataFrame:
+def managers_with_reports(
+    spark: SparkSession, source: Source, role_id: int = 1, collation: str | None = None
+) -> DataFrame:
     """Employees of ``role_id`` with at least one report, with the number of reports at
     all depths and their roster details; ordered by employee key."""
     t = open_tables(spark, source)
@@ -142,7 +156,7 @@ def managers_with_reports(spark: SparkSession, source: Source, role_id: int = 1)
     counts = manager_descendant_counts(employees, role_id)
     members = employees.join(counts, "employeeid")
     details = roster_details(
-        members, t["departments"], t["roles"], t["projects"], t["tasks"], narrow_tasks=True
+        members, t["departments"], t["roles"], t["projects"], t["tasks"], narrow_tasks=True, collation=collation
     )
     return details.orderBy("employeeid").select(*ROSTER_COLUMNS, "totalsubordinates")
 

@@ -234,3 +234,17 @@ def test_empty_tables_give_empty_results(spark, fn):
     src = frames(spark, {name: [] for name in list(RACING) + list(HOTELS) + list(ORGANISATION)})
     df = fn(spark, src)
     assert df.count() == 0 and len(df.columns) > 0
+
+
+def test_names_sort_by_code_point_or_by_a_collation(spark):
+    names = ["Ёж", "Жук", "Ель", "арка", "Яма"]
+    tables = dict(ORGANISATION)
+    tables["employees"] = [(1, "Boss", None, 1, 1)] + [(i + 2, n, 1, 1, 3) for i, n in enumerate(names)]
+    tables["tasks"] = [(i, n, 1) for i, n in enumerate(names)]
+    src = frames(spark, tables)
+    binary = rows(organisation.org_roster(spark, src))
+    assert [r[1] for r in binary] == ["Boss", "Ёж", "Ель", "Жук", "Яма", "арка"]
+    assert binary[0][6] == "Ёж, Ель, Жук, Яма, арка"
+    ordered = rows(organisation.org_roster(spark, src, collation="UNICODE"))
+    assert [r[1] for r in ordered] == ["Boss", "арка", "Ёж", "Ель", "Жук", "Яма"]
+    assert ordered[0][6] == "арка, Ёж, Ель, Жук, Яма"
