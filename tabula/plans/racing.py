@@ -21,8 +21,6 @@ from tabula.functions import mean_of_ints, round_half_up
 from tabula.operators import rows_at_global_extreme, rows_at_group_extreme, top_row, with_row_numbers
 from tabula.sources import Source, open_tables
 
-REPORT_COLUMNS = ["car_name", "car_class", "average_position", "race_count"]
-
 
 # --------------------------------------------------------------------------- building blocks
 
