@@ -83,7 +83,7 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     else:
         df.write.parquet(path)
         values = {}
-    return spark.read.parquet(path), values
+    return spark.read.schema(df.schema).parquet(path), values
 
 
 def release_round_tables(spark: SparkSession) -> int:
