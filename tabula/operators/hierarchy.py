@@ -136,9 +136,10 @@ def subtree_members(
     from the root comes back to it; cycles elsewhere in the table are not part of the
     walk and are ignored.
 
-    Each round keeps, per node, ``jump`` (its ancestor ``2**k`` steps up) and ``seen``
-    (whether the root is among its first ``2**k`` ancestors); a round sets
-    ``seen |= seen[jump]`` and ``jump = jump[jump]``.
+    The state keeps, per node, ``jump`` (its ancestor ``reach`` steps up, a node, or
+    NULL once the walk has ended) and ``seen`` (whether the root is among its first
+    ``reach`` ancestors). The first state comes from :data:`FIRST_HOPS` joined steps;
+    each round sets ``seen |= seen[jump]`` and ``jump = jump[jump]``, doubling ``reach``.
     """
     hops = FIRST_HOPS
     walk = _first_hops(nodes, node, parent, hops)
