@@ -27,6 +27,7 @@ from tabula.functions import (
     any_flag,
     distinct_count_of_set,
     exact_mean,
+    mean_of_ints,
     nights,
     round_half_up,
     sorted_distinct_list,
@@ -95,25 +96,41 @@ def stays(booking: DataFrame, room: DataFrame, hotel: DataFrame) -> DataFrame:
     )
 
 
-def guest_visit_totals(booking: DataFrame, room: DataFrame, hotel: DataFrame, guest: DataFrame) -> DataFrame:
-    """One row per guest with at least one visit, with every per-guest figure the
-    reports use. Catalyst prunes the aggregates a report does not read.
+def guest_hotel_visits(booking: DataFrame, room: DataFrame, hotel: DataFrame) -> DataFrame:
+    """Visits reduced to one row per (guest, hotel): visits, nights and spend sums.
 
-    Booking keys are unique, so ``total_bookings`` (a row count) is also the number
-    of distinct bookings and needs no distinct aggregation.
+    A hotel key fixes its name, so later per-guest distinct counts of hotels and of
+    names work on these pairs instead of on every booking. The partial aggregate
+    keeps a guest with a large share of all bookings from concentrating rows.
     """
-    per_guest = (
+    return (
         stays(booking, room, hotel)
         .where(F.col("id_customer").isNotNull())
-        .groupBy("id_customer")
+        .groupBy("id_customer", "id_hotel", "hotel_name")
         .agg(
-            F.count(F.lit(1)).alias("total_bookings"),
-            F.count_distinct("id_hotel").alias("distinct_hotels"),
-            F.count_distinct("hotel_name").alias("distinct_hotel_names"),
-            F.avg("nights").alias("avg_stay"),
+            F.count(F.lit(1)).alias("visits"),
+            F.sum("nights").alias("nights_sum"),
+            F.count("nights").alias("nights_known"),
             F.sum("cost").alias("spend"),
         )
     )
+
+
+def guest_visit_totals(booking: DataFrame, room: DataFrame, hotel: DataFrame, guest: DataFrame) -> DataFrame:
+    """One row per guest with at least one visit, with every per-guest figure the
+    reports use. Catalyst prunes the aggregates a report does not read.
+
+    Booking keys are unique, so ``total_bookings`` (a row count) is also the number
+    of distinct bookings; each (guest, hotel) pair is one row of
+    :func:`guest_hotel_visits`, so counting pairs counts distinct hotels.
+    """
+    per_guest = guest_hotel_visits(booking, room, hotel).groupBy("id_customer").agg(
+        F.sum("visits").alias("total_bookings"),
+        F.count(F.lit(1)).alias("distinct_hotels"),
+        F.count_distinct("hotel_name").alias("distinct_hotel_names"),
+        mean_of_ints(F.sum("nights_sum"), F.sum("nights_known")).alias("avg_stay"),
+        F.sum("spend").alias("spend"),
+    )
     people = guest.select("id_customer", "name", "email", "phone")
     return people.join(per_guest, "id_customer")
 
