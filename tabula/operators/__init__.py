@@ -3,9 +3,11 @@
 from tabula.operators.hierarchy import (
     CycleError,
     ancestor_pairs,
+    chain_depths,
     descendant_counts,
     direct_report_counts,
     subtree_members,
+    subtree_sizes,
 )
 from tabula.operators.ordering import with_row_numbers
 from tabula.operators.ranking import rows_at_global_extreme, rows_at_group_extreme, top_row
@@ -13,11 +15,13 @@ from tabula.operators.ranking import rows_at_global_extreme, rows_at_group_extre
 __all__ = [
     "CycleError",
     "ancestor_pairs",
+    "chain_depths",
     "descendant_counts",
     "direct_report_counts",
     "rows_at_global_extreme",
     "rows_at_group_extreme",
     "subtree_members",
+    "subtree_sizes",
     "top_row",
     "with_row_numbers",
 ]

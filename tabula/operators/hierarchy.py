@@ -7,9 +7,11 @@ recursive query, and no round depends on Spark's recursion limits.
 
 * :func:`subtree_members` keeps one row per node per round (pointer jumping), so it
   costs ``O(nodes * log(depth))`` and never builds ancestor pairs.
+* :func:`subtree_sizes` and :func:`chain_depths` also keep one row per node, so
+  all-depth report counts, depths and tree tops cost ``O(nodes * log(depth))``.
 * :func:`ancestor_pairs` produces the transitive closure itself, one new band of
   distances per round; its size is the sum of all depths, which is the size of the
-  answer.
+  answer, so it is used only where the pairs are the result.
 
 Every round is written to a table under ``spark.checkpoint.dir``: plans stay short and
 a lost executor only repeats the current round; the round's counts are observed by
@@ -194,6 +196,133 @@ def subtree_members(
     return everyone.where((F.col("node") == root_id) | F.col("seen")).select(F.col("node").alias(node))
 
 
+def _first_state(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """:func:`_first_hops` plus ``jump``: the ancestor :data:`FIRST_HOPS` steps up when
+    it is a node, else NULL (the walk has ended)."""
+    walk = _first_hops(nodes, node, parent, FIRST_HOPS)
+    known_ids = nodes.select(F.col(node).alias("_known"))
+    return walk.join(known_ids, walk[f"p{FIRST_HOPS}"] == known_ids["_known"], "left").withColumnRenamed(
+        "_known", "jump"
+    )
+
+
+def subtree_sizes(
+    nodes: DataFrame,
+    node: str = "employeeid",
+    parent: str = "managerid",
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """``(node, size)``: how many nodes the subtree of each node holds, itself included.
+
+    Works in ``O(nodes * log(depth))`` without listing ancestor pairs. With ``jump``
+    the ancestor ``reach`` steps up and ``size`` the nodes less than ``reach`` steps
+    below, a round adds to every node the sizes of the nodes whose jump points at it
+    (a grouped sum) and doubles every jump. Raises :class:`CycleError` if the parent
+    pointers contain a cycle.
+    """
+    hops = FIRST_HOPS
+    walk = _first_state(nodes, node, parent)
+    near = (
+        walk.select(F.explode(F.array(*[F.col(f"p{d}") for d in range(1, hops)])).alias("up"))
+        .where(F.col("up").isNotNull())
+        .groupBy("up")
+        .agg(F.count(F.lit(1)).alias("below"))
+    )
+    state, stats = materialize_observed(
+        walk.join(near, walk["node"] == near["up"], "left").select(
+            "node", "jump", (F.lit(1) + F.coalesce("below", F.lit(0))).cast("bigint").alias("size")
+        ),
+        total=F.count(F.lit(1)),
+        active=F.count("jump"),
+    )
+    total, active_rows, reach = stats["total"], stats["active"], hops
+    while active_rows:
+        if reach >= total:
+            raise CycleError("reporting cycle: some parent walks never end")
+        active = state.where(F.col("jump").isNotNull())
+        gains = _maybe_broadcast(
+            active.groupBy(F.col("jump").alias("g_node")).agg(F.sum("size").alias("gain")), active_rows, broadcast_rows
+        )
+        lookup = state.select(F.col("node").alias("l_node"), F.col("jump").alias("l_jump"))
+        moving = _maybe_broadcast(
+            active.select(F.col("node").alias("m_node"), F.col("jump").alias("m_jump")), active_rows, broadcast_rows
+        )
+        moved = moving.join(lookup, moving["m_jump"] == lookup["l_node"]).select("m_node", "l_jump")
+        moved = _maybe_broadcast(moved, active_rows, broadcast_rows)
+        state, stats = materialize_observed(
+            state.join(gains, state["node"] == gains["g_node"], "left")
+            .join(moved, state["node"] == moved["m_node"], "left")
+            .select(
+                "node",
+                F.col("l_jump").alias("jump"),
+                (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size"),
+            ),
+            active=F.count("jump"),
+        )
+        active_rows = stats["active"]
+        reach *= 2
+    return state.select(F.col("node").alias(node), "size")
+
+
+def chain_depths(
+    nodes: DataFrame,
+    node: str = "employeeid",
+    parent: str = "managerid",
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """``(node, levels, top)``: the number of ancestors of each node and the last one.
+
+    ``top`` is the head of the node's tree, or the parent id that names no node where
+    the walk ends, or the node itself when it has no parent. Pointer jumping (list
+    ranking): a round adds the levels and takes the top of the node ``jump`` points
+    at, and doubles the jump. Raises :class:`CycleError` if a walk never ends.
+    """
+    hops = FIRST_HOPS
+    walk = _first_state(nodes, node, parent)
+    ups = [F.col(f"p{d}") for d in range(1, hops + 1)]
+    first, stats = materialize_observed(
+        walk.select(
+            "node",
+            "jump",
+            sum((u.isNotNull().cast("bigint") for u in ups), F.lit(0).cast("bigint")).alias("levels"),
+            F.coalesce(*reversed(ups), F.col("node")).alias("top"),
+        ),
+        total=F.count(F.lit(1)),
+        active=F.count("jump"),
+    )
+    total, active_rows, reach = stats["total"], stats["active"], hops
+    finished = [first.where(F.col("jump").isNull())]
+    active = first.where(F.col("jump").isNotNull())
+    while active_rows:
+        if reach >= total:
+            raise CycleError("reporting cycle: some parent walks never end")
+        current = reduce(DataFrame.unionByName, [*finished, active])
+        lookup = current.select(
+            F.col("node").alias("l_node"),
+            F.col("jump").alias("l_jump"),
+            F.col("levels").alias("l_levels"),
+            F.col("top").alias("l_top"),
+        )
+        moving = _maybe_broadcast(active, active_rows, broadcast_rows)
+        moved, stats = materialize_observed(
+            moving.join(lookup, moving["jump"] == lookup["l_node"]).select(
+                "node",
+                F.col("l_jump").alias("jump"),
+                (F.col("levels") + F.col("l_levels")).alias("levels"),
+                F.col("l_top").alias("top"),
+            ),
+            active=F.count("jump"),
+        )
+        active_rows = stats["active"]
+        reach *= 2
+        finished.append(moved.where(F.col("jump").isNull()))
+        active = moved.where(F.col("jump").isNotNull())
+    everyone = reduce(DataFrame.unionByName, [*finished, active])
+    return everyone.select(F.col("node").alias(node), "levels", "top")
+
+
 def direct_report_counts(nodes: DataFrame, parent: str = "managerid", name: str = "direct_reports") -> DataFrame:
     """``(parent, name)``: how many rows carry each non-NULL parent id."""
     return (

@@ -6,7 +6,8 @@ form a forest stored as parent pointers), ``departments``, ``roles``,
 and ``tasks(taskid, taskname, assignedto)``.
 
 Walks over the reporting lines use the path-doubling operators of
-:mod:`tabula.operators.hierarchy`: about ``log2(depth)`` rounds written to reliable storage, with no
+:mod:`tabula.operators.hierarchy` (report counts at all depths come from subtree
+sizes, not from listing every employee-manager pair): about ``log2(depth)`` rounds written to reliable storage, with no
 recursion depth or row limit. Project and task lists are reduced to one row per
 department and per assignee *before* they meet the employees, so no employee is
 paired with every task of its department.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions import distinct_count_of_set, sorted_distinct_list, text_order
-from tabula.operators import ancestor_pairs, descendant_counts, direct_report_counts, subtree_members
+from tabula.operators import ancestor_pairs, chain_depths, direct_report_counts, subtree_members, subtree_sizes
 from tabula.sources import Source, open_tables
 
 ROSTER_COLUMNS = [
@@ -97,17 +98,21 @@ def subtree_rows(employees: DataFrame, root_id: int) -> DataFrame:
     return employees.join(ids, "employeeid", "left_semi")
 
 
-def manager_descendant_counts(employees: DataFrame, role_id: int = 1) -> DataFrame:
-    """``(employeeid, totalsubordinates)`` for employees of ``role_id`` with reports.
+def all_depth_report_counts(employees: DataFrame) -> DataFrame:
+    """``(employeeid, totalsubordinates)``: employees below each employee at any depth.
 
-    The closure is built over the whole table (every tree counts, and reports of
-    other roles still count for the managers above them); only pairs whose ancestor
-    holds the role are aggregated.
+    Computed from subtree sizes over the whole table, so every tree counts and reports
+    of any role count for all managers above them.
     """
-    pairs = ancestor_pairs(employees)
-    holders = employees.where(F.col("roleid") == role_id).select(F.col("employeeid").alias("ancestor"))
-    counts = descendant_counts(pairs.join(holders, "ancestor", "left_semi"), "totalsubordinates")
-    return counts.withColumnRenamed("ancestor", "employeeid")
+    sizes = subtree_sizes(employees)
+    return sizes.select("employeeid", (F.col("size") - 1).alias("totalsubordinates"))
+
+
+def manager_descendant_counts(employees: DataFrame, role_id: int = 1) -> DataFrame:
+    """``(employeeid, totalsubordinates)`` for employees of ``role_id`` with reports."""
+    holders = employees.where(F.col("roleid") == role_id).select("employeeid")
+    counts = all_depth_report_counts(employees).where(F.col("totalsubordinates") > 0)
+    return counts.join(holders, "employeeid", "left_semi")
 
 
 # --------------------------------------------------------------------------- reports
@@ -184,15 +189,13 @@ def subordinate_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee with its direct reports and its reports at any depth (0 when none)."""
     employees = open_tables(spark, source)["employees"]
     direct = direct_report_counts(employees, name="directreports").withColumnRenamed("managerid", "_manager")
-    total = descendant_counts(ancestor_pairs(employees), "totalsubordinates")
-    ids = employees.select("employeeid")
+    total = all_depth_report_counts(employees)
     return (
-        ids.join(direct, ids["employeeid"] == direct["_manager"], "left")
-        .join(total, ids["employeeid"] == total["ancestor"], "left")
+        total.join(direct, total["employeeid"] == direct["_manager"], "left")
         .select(
             "employeeid",
             F.coalesce("directreports", F.lit(0)).cast("bigint").alias("directreports"),
-            F.coalesce("totalsubordinates", F.lit(0)).cast("bigint").alias("totalsubordinates"),
+            F.col("totalsubordinates").cast("bigint").alias("totalsubordinates"),
         )
     )
 
@@ -224,19 +227,10 @@ def descendant_count(spark: SparkSession, source: Source, role_id: int = 1) -> D
 def reporting_depth(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee with the number of managers above it and the id at the top of
     its chain: the last manager reached (a head, or an id naming no employee), or the
-    employee itself when it has no manager."""
+    employee itself when it has no manager. Pointer jumping, no ancestor pairs."""
     employees = open_tables(spark, source)["employees"]
-    pairs = ancestor_pairs(employees)
-    per_node = pairs.groupBy("node").agg(
-        F.count(F.lit(1)).alias("levels_above"),
-        F.max_by("ancestor", "distance").alias("top_id"),
-    )
-    ids = employees.select("employeeid")
-    return ids.join(per_node, ids["employeeid"] == per_node["node"], "left").select(
-        "employeeid",
-        F.coalesce("levels_above", F.lit(0)).cast("bigint").alias("levels_above"),
-        F.coalesce("top_id", "employeeid").alias("top_id"),
-    )
+    depths = chain_depths(employees)
+    return depths.select("employeeid", F.col("levels").alias("levels_above"), F.col("top").alias("top_id"))
 
 
 # --------------------------------------------------------------------------- single operators over the chart

@@ -125,3 +125,13 @@ def test_round_tables_can_be_released_after_use(spark):
     assert organisation.transitive_closure(spark, src).count() == 190
     assert release_round_tables(spark) > 0
     assert release_round_tables(spark) == 0
+
+
+@pytest.mark.parametrize("query", [organisation.subordinate_totals, organisation.reporting_depth,
+                                   organisation.descendant_count, organisation.managers_with_reports])
+def test_whole_table_counts_stop_on_a_cycle_of_any_length(spark, query):
+    # 2 -> 3 -> 4 -> 2 is a cycle of three; 1 heads a separate tree.
+    rows = [(1, "A", None, 1, 1), (2, "B", 4, 1, 1), (3, "C", 2, 1, 1), (4, "D", 3, 1, 1), (5, "E", 1, 1, 1)]
+    src = frames(spark, dict(ORGANISATION, employees=rows))
+    with pytest.raises(CycleError):
+        query(spark, src).collect()
