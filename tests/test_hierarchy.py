@@ -5,7 +5,7 @@ import random
 import pytest
 from fixtures import ORGANISATION, chain, frames
 
-from tabula.operators import CycleError, ancestor_pairs, subtree_members
+from tabula.operators import CycleError, ancestor_pairs, descendant_counts, subtree_members, subtree_sizes
 from tabula.plans import organisation
 from tabula.sources import schema_of
 
@@ -51,6 +51,9 @@ def test_dangling_manager_is_the_last_ancestor(spark):
     nodes = employees_df(spark, [(1, "A", 99, 1, 1), (2, "B", 1, 1, 1)])
     pairs = sorted((r.node, r.ancestor) for r in ancestor_pairs(nodes).collect())
     assert pairs == [(1, 99), (2, 1), (2, 99)]
+    counts = {r.ancestor: r.descendants for r in descendant_counts(ancestor_pairs(nodes)).collect()}
+    assert counts == {1: 1, 99: 2}
+    assert {r.employeeid: r.size for r in subtree_sizes(nodes).collect()} == {1: 2, 2: 1}
 
 
 def random_forest(seed: int, n: int):
