@@ -138,3 +138,16 @@ def test_whole_table_counts_stop_on_a_cycle_of_any_length(spark, query):
     src = frames(spark, dict(ORGANISATION, employees=rows))
     with pytest.raises(CycleError):
         query(spark, src).collect()
+
+
+def test_closure_beyond_a_million_pairs(spark):
+    n = 1500
+    src = {"employees": employees_df(spark, chain(n))}
+    assert organisation.transitive_closure(spark, src).count() == n * (n - 1) // 2
+    totals = {r.employeeid: r.totalsubordinates for r in organisation.subordinate_totals(spark, src).collect()}
+    assert totals[1] == n - 1 and totals[n] == 0
+
+
+def test_missing_head_gives_empty_workload(spark):
+    src = frames(spark, ORGANISATION)
+    assert organisation.org_workload(spark, src, root_id=99).count() == 0
