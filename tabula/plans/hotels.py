@@ -73,14 +73,16 @@ def hotel_tiers(hotel: DataFrame, room: DataFrame, bounds: tuple = TIER_BOUNDS)
 def stays(booking: DataFrame, room: DataFrame, hotel: DataFrame) -> DataFrame:
     """Bookings walked to their room and the room's hotel (guest not yet checked).
 
+    Rooms meet their hotels first, a room-sized join, so the bookings take part in a
+    single join whatever the size of the hotel table.
+
     Columns: id_booking, id_customer, id_room, id_hotel, hotel_name, price,
     check_in_date, check_out_date, nights, cost.
     """
-    rooms = room.select("id_room", "id_hotel", "price")
     hotels = hotel.select("id_hotel", F.col("name").alias("hotel_name"))
+    rooms = room.select("id_room", "id_hotel", "price").join(hotels, "id_hotel")
     return (
         booking.join(rooms, "id_room")
-        .join(hotels, "id_hotel")
         .select(
             "id_booking",
             "id_customer",
@@ -210,12 +212,11 @@ def guest_hotel_preference(
     sorted list of their names; ordered cheap, mid, expensive."""
     t = open_tables(spark, source)
     tiers = hotel_tiers(t["hotel"], t["room"], bounds).select("id_hotel", "hotel_name", "tier")
-    rooms = t["room"].select("id_room", "id_hotel")
+    rooms = t["room"].select("id_room", "id_hotel").join(tiers, "id_hotel")
     per_guest = (
         t["booking"]
         .where(F.col("id_customer").isNotNull())
         .join(rooms, "id_room")
-        .join(tiers, "id_hotel")
         .groupBy("id_customer")
         .agg(
             F.max("tier").alias("tier"),
