@@ -1,10 +1,12 @@
 """Top-k style selections that keep ties, written so no group is sorted in one task.
 
-A ``RANK() OVER (PARTITION BY g ORDER BY x) = 1`` filter puts each group into a
-single task. When one group holds a large share of the rows that task becomes the
-straggler, so the selections here reduce each group to its best value with a
-partial (map-side) aggregate first and then join that small table back, keeping
-every row that equals it. Spark broadcasts the reduced side when its measured size
+A ``RANK() OVER (PARTITION BY g ORDER BY x) = 1`` filter finishes each group in a
+single task. Spark's partial window-group limit trims each map task to its own
+winners first, but ties are all winners: when a large share of a group ties (a
+group whose values are all NULL ranks every row first) that one task still sorts
+them all. The selections here instead reduce each group to its best value with a
+partial (map-side) aggregate and join that small table back, keeping every row
+that equals it, so tied rows stay spread over the tasks that read them. Spark broadcasts the reduced side when its measured size
 allows; otherwise it shuffles both sides and splits skewed partitions (AQE).
 """
 
