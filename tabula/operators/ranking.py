@@ -6,8 +6,9 @@ winners first, but ties are all winners: when a large share of a group ties (a
 group whose values are all NULL ranks every row first) that one task still sorts
 them all. The selections here instead reduce each group to its best value with a
 partial (map-side) aggregate and join that small table back, keeping every row
-that equals it, so tied rows stay spread over the tasks that read them. Spark broadcasts the reduced side when its measured size
-allows; otherwise it shuffles both sides and splits skewed partitions (AQE).
+that equals it, so tied rows stay spread over the tasks that read them. Spark
+broadcasts the reduced side when its measured size allows; otherwise it shuffles
+both sides and splits skewed partitions (AQE).
 """
 
 from __future__ import annotations
