@@ -10,7 +10,12 @@ from tabula.operators.hierarchy import (
     subtree_sizes,
 )
 from tabula.operators.ordering import with_row_numbers
-from tabula.operators.ranking import rows_at_global_extreme, rows_at_group_extreme, top_row
+from tabula.operators.ranking import (
+    rows_at_extreme_of_small_table,
+    rows_at_global_extreme,
+    rows_at_group_extreme,
+    top_row,
+)
 
 __all__ = [
     "CycleError",
@@ -18,6 +23,7 @@ __all__ = [
     "chain_depths",
     "descendant_counts",
     "direct_report_counts",
+    "rows_at_extreme_of_small_table",
     "rows_at_global_extreme",
     "rows_at_group_extreme",
     "subtree_members",

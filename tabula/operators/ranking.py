@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,6 +55,22 @@ def rows_at_global_extreme(df: DataFrame, value: str | Column, *, largest: bool
     return df.where(v == df.agg(pick(v)).scalar())
 
 
+def rows_at_extreme_of_small_table(df: DataFrame, value: str, *, largest: bool = False) -> DataFrame:
+    """:func:`rows_at_global_extreme` for a table bounded by a dimension, such as one
+    row per class.
+
+    A window over the whole table finds the extreme inside the same job instead of a
+    separate subquery job. The window runs in one task, so use it only where the row
+    count is bounded by a dimension table, never for tables that grow with the facts.
+    """
+    pick = F.max if largest else F.min
+    return (
+        df.withColumn("__extreme", pick(value).over(Window.partitionBy()))
+        .where(F.col(value) == F.col("__extreme"))
+        .drop("__extreme")
+    )
+
+
 def top_row(df: DataFrame, *order: Column) -> DataFrame:
     """The first row in ``order`` (at most one row).
 

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions import mean_of_ints, round_half_up
-from tabula.operators import rows_at_global_extreme, rows_at_group_extreme, top_row, with_row_numbers
+from tabula.operators import (
+    rows_at_extreme_of_small_table,
+    rows_at_global_extreme,
+    rows_at_group_extreme,
+    top_row,
+    with_row_numbers,
+)
 from tabula.sources import Source, open_tables
 
 
@@ -134,7 +140,8 @@ def cars_in_best_classes(spark: SparkSession, source: Source, tie_places: int =
         F.round("mean_of_means", tie_places).alias("class_mean"),
         "total_races",
     )
-    best = rows_at_global_extreme(classes.where(F.col("class_mean").isNotNull()), "class_mean")
+    # One row per known class: bounded by the classes table, not by the results.
+    best = rows_at_extreme_of_small_table(classes.where(F.col("class_mean").isNotNull()), "class_mean")
     joined = stats.join(best, stats["car_class"] == best["_class"], "inner")
     return _report(joined, "car_country", "total_races").orderBy("car_class", "car_name")
 
@@ -179,7 +186,8 @@ def classes_with_most_low_finishers(spark: SparkSession, source: Source, mean_ov
     t = open_tables(spark, source)
     stats = known_class_statistics(t["cars"], t["results"], t["classes"])
     counts = low_finisher_counts(stats, mean_over).withColumnRenamed("car_class", "_class")
-    winners = rows_at_global_extreme(counts, "low_position_count", largest=True)
+    # One row per known class: bounded by the classes table, not by the results.
+    winners = rows_at_extreme_of_small_table(counts, "low_position_count", largest=True)
     joined = stats.join(winners, stats["car_class"] == winners["_class"], "inner")
     return _report(joined, "car_country", "total_races", "low_position_count").orderBy(
         F.col("low_position_count").desc(), "car_class", "car_name"

@@ -4,7 +4,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabula.operators import rows_at_global_extreme, rows_at_group_extreme, top_row, with_row_numbers
+from tabula.operators import (
+    rows_at_extreme_of_small_table,
+    rows_at_global_extreme,
+    rows_at_group_extreme,
+    top_row,
+    with_row_numbers,
+)
 
 SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -59,6 +65,10 @@ def test_global_extreme_and_top_row(spark, rows):
     present = [v for _, v in rows if v is not None]
     expected = sorted(i for i, (_, v) in enumerate(rows) if present and v == min(present))
     assert got == expected
+    small = sorted(r.id for r in rows_at_extreme_of_small_table(df, "v").collect())
+    assert small == expected
+    most = sorted(r.id for r in rows_at_extreme_of_small_table(df, "v", largest=True).collect())
+    assert most == sorted(i for i, (_, v) in enumerate(rows) if present and v == max(present))
     first = [r.id for r in top_row(df, F.col("v").asc_nulls_last(), F.col("id").asc()).collect()]
     if rows:
         ranked = sorted(range(len(rows)), key=lambda i: (rows[i][1] is None, rows[i][1] or 0, i))
