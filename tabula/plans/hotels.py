@@ -258,6 +258,28 @@ def guest_stay_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_guests(spark: SparkSession, source: Source) -> DataFrame:
+    """Guests registered more than once: each (name, e-mail) shared by two or more guest
+    keys, exact text and a non-NULL e-mail, with how many keys share it and the first
+    and last of them.
+
+    Such guests split one person's visits over several keys in the guest reports.
+    Only counts and bounds are kept per group, so a very large group never has to be
+    collected into one row.
+    """
+    guest = open_tables(spark, source)["guest"]
+    return (
+        guest.where(F.col("email").isNotNull())
+        .groupBy("name", "email")
+        .agg(
+            F.count(F.lit(1)).alias("registrations"),
+            F.min("id_customer").alias("first_id"),
+            F.max("id_customer").alias("last_id"),
+        )
+        .where(F.col("registrations") > 1)
+    )
+
+
 # --------------------------------------------------------------------------- single operators over booking data
 
 
@@ -598,6 +620,11 @@ SELECT id_customer, guest_name AS name, count(*) AS total_bookings,
 FROM visits GROUP BY id_customer, guest_name
 """
 
+DUPLICATE_GUESTS_SQL = """
+SELECT name, email, count(*) AS registrations, min(id_customer) AS first_id, max(id_customer) AS last_id
+FROM guest WHERE email IS NOT NULL GROUP BY name, email HAVING count(*) > 1
+"""
+
 GROUP_BY_DEDUPE_SQL = VISITS_SQL + "SELECT DISTINCT id_customer, hotel_name FROM visits"
 
 MULTI_COUNT_DISTINCT_SQL = VISITS_SQL + """

@@ -25,6 +25,7 @@ CASES = [
         "sort_by_category_order", "days_between", "price_times_nights", "band_by_thresholds",
         "highest_priority_label", "map_label_to_ordinal", "coalesce_default", "literal_tag",
         "filter_threshold", "filter_conjunction", "between_inclusive", "null_test", "having_filter",
+        "duplicate_guests",
     ]
 ] + [
     (hotels, "round_half_up_prices", "ROUND_HALF_UP_SQL"),

@@ -170,6 +170,15 @@ def test_round_half_up_rounds_away_from_zero(spark):
     assert got == {1: D("100.01"), 2: D("100.00"), 3: None}
 
 
+def test_duplicate_guests_match_exact_name_and_email(spark):
+    # Made-up guests: 1 and 4 share name and e-mail; 2 differs only by case; 5 has no e-mail.
+    tables = {"guest": [(1, "Ana", "ana@example.com", None), (2, "Ana", "ANA@example.com", None),
+                        (3, "Bo", "bo@example.com", None), (4, "Ana", "ana@example.com", "555"),
+                        (5, "Bo", None, None), (6, "Bo", None, None), (7, "Ana", "ana@example.com", None)]}
+    src = frames(spark, tables)
+    assert rows(hotels.duplicate_guests(spark, src)) == [("Ana", "ana@example.com", 3, 1, 7)]
+
+
 def test_days_between_counts_leap_day_and_negative(spark):
     tables = {"booking": [(1, 1, 1, HOTELS["booking"][0][3], HOTELS["booking"][0][4]),
                           (2, 1, 1, HOTELS["booking"][0][4], HOTELS["booking"][0][3]),
