@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tabula.functions import (
     TIER_BOUNDS,
+    TIER_LABELS,
     any_flag,
     distinct_count_of_set,
     exact_mean,
@@ -206,10 +207,16 @@ def high_spend_guests(
 
 
 def guest_hotel_preference(
-    spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS, collation: str | None = None
+    spark: SparkSession,
+    source: Source,
+    bounds: tuple = TIER_BOUNDS,
+    labels: tuple = TIER_LABELS,
+    collation: str | None = None,
 ) -> DataFrame:
     """Each visiting guest with the highest price tier among hotels visited and the
-    sorted list of their names; ordered cheap, mid, expensive."""
+    sorted list of their names; ordered cheap, mid, expensive.
+
+    ``labels`` names the three tiers, cheapest first."""
     t = open_tables(spark, source)
     tiers = hotel_tiers(t["hotel"], t["room"], bounds).select("id_hotel", "hotel_name", "tier")
     rooms = t["room"].select("id_room", "id_hotel").join(tiers, "id_hotel")
@@ -227,11 +234,13 @@ def guest_hotel_preference(
     return (
         people.join(per_guest, "id_customer")
         .orderBy("tier", "id_customer")
-        .select("id_customer", "name", tier_label("tier").alias("preferred_hotel_type"), "visited_hotels")
+        .select("id_customer", "name", tier_label("tier", labels).alias("preferred_hotel_type"), "visited_hotels")
     )
 
 
-def hotel_price_tiers(spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS) -> DataFrame:
+def hotel_price_tiers(
+    spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS, labels: tuple = TIER_LABELS
+) -> DataFrame:
     """Per hotel with a room: room count, unrounded mean price and its tier label."""
     t = open_tables(spark, source)
     return hotel_tiers(t["hotel"], t["room"], bounds).select(
@@ -239,7 +248,7 @@ def hotel_price_tiers(spark: SparkSession, source: Source, bounds: tuple = TIER_
         "hotel_name",
         "room_count",
         exact_mean("price_sum", "priced_rooms").cast("double").alias("avg_price"),
-        tier_label("tier").alias("hotel_category"),
+        tier_label("tier", labels).alias("hotel_category"),
     )
 
 
@@ -450,10 +459,12 @@ def price_times_nights(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def band_by_thresholds(spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS) -> DataFrame:
+def band_by_thresholds(
+    spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS, labels: tuple = TIER_LABELS
+) -> DataFrame:
     """Each room's price tier label; an unpriced room falls into the top tier."""
     room = open_tables(spark, source)["room"]
-    return room.select("id_room", tier_label(tier_of_value("price", bounds)).alias("price_band"))
+    return room.select("id_room", tier_label(tier_of_value("price", bounds), labels).alias("price_band"))
 
 
 def highest_priority_label(spark: SparkSession, source: Source, bounds: tuple = TIER_BOUNDS) -> DataFrame:

@@ -257,3 +257,9 @@ def test_names_sort_by_code_point_or_by_a_collation(spark):
     ordered = rows(organisation.org_roster(spark, src, collation="UNICODE"))
     assert [r[1] for r in ordered] == ["Boss", "арка", "Ёж", "Ель", "Жук", "Яма"]
     assert ordered[0][6] == "арка, Ёж, Ель, Жук, Яма"
+
+
+def test_tier_bounds_and_labels_are_parameters(spark):
+    src = frames(spark, HOTELS)
+    got = rows(hotels.guest_hotel_preference(spark, src, bounds=(100, 200), labels=("low", "mid", "high")))
+    assert {r[0]: r[2] for r in got} == {1: "high", 2: "mid", 3: "high", 4: "high", 6: "mid"}
