@@ -151,3 +151,24 @@ def test_closure_beyond_a_million_pairs(spark):
 def test_missing_head_gives_empty_workload(spark):
     src = frames(spark, ORGANISATION)
     assert organisation.org_workload(spark, src, root_id=99).count() == 0
+
+
+def test_a_manager_with_a_third_of_everyone_as_direct_reports(spark):
+    n = 600
+    rows = [(1, "E1", None, 1, 1)]
+    rows += [(i, f"E{i}", 1, 1, 1 + i % 3) for i in range(2, n // 3 + 2)]
+    rows += [(i, f"E{i}", i - 1 if i % 7 else 2 + i % 50, 1, 1 + i % 3) for i in range(n // 3 + 2, n + 1)]
+    parent = {e: m for e, _, m, _, _ in rows}
+    below = {e: 0 for e in parent}
+    for e in parent:
+        cur = parent[e]
+        while cur is not None:
+            below[cur] += 1
+            cur = parent.get(cur)
+    src = {"employees": employees_df(spark, rows)}
+    totals = {r.employeeid: (r.directreports, r.totalsubordinates)
+              for r in organisation.subordinate_totals(spark, src).collect()}
+    direct = {e: sum(1 for m in parent.values() if m == e) for e in parent}
+    assert totals == {e: (direct[e], below[e]) for e in parent}
+    assert organisation.subtree(spark, src).count() == n
+    assert organisation.transitive_closure(spark, src).count() == sum(below.values())
