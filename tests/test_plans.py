@@ -46,3 +46,14 @@ def test_results_are_scanned_once_for_join_back(spark, data_root, capsys):
     df = racing.best_car_per_class(spark, str(data_root / "sf0.001"))
     df.collect()
     assert "ReusedExchange" in plan_text(df, capsys)
+
+
+def test_guest_columns_not_needed_are_not_read(spark, data_root, capsys):
+    text = plan_text(hotels.high_spend_guests(spark, str(data_root / "sf0.001")), capsys)
+    assert "ReadSchema: struct<id_customer:bigint,name:string>" in text
+    assert "email" not in text
+
+
+def test_price_bound_reaches_the_scan(spark, data_root, capsys):
+    text = plan_text(hotels.filter_threshold(spark, str(data_root / "sf0.001")), capsys)
+    assert "LessThan(price,175" in text
