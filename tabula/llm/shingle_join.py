@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,13 @@ from tabula.llm.batches import lower_ascii, mix, slices, text_bytes, utf8, word_
 from tabula.llm.components import connected_components
 from tabula.session import materialize
 
-FRAGMENT_BYTES = 16 << 20
-FLUSH_NGRAMS = 2 << 20
+FRAGMENT_BYTES = 8 << 20
+FLUSH_NGRAMS = 1 << 20
 SEGMENTS = 4
 FREQUENT_SAMPLE = 10_000
 FREQUENT_SHARE = 0.01
 SHORT_LIST = 32
-TILE_DOCS = 256
+TILE_DOCS = 512
 TILE_COLUMNS = 8192
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _MISSING = mix(np.arange(101, 165, dtype=np.uint64))
@@ -70,13 +71,22 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     return grams[new], np.diff(np.concatenate([[0], np.cumsum(new)])[edges])
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    """Document ids, which come in runs, as compressed differences."""
+    return zstandard.ZstdCompressor(1).compress(np.diff(ids, prepend=0).tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.int64)) if packed else np.zeros(0, np.int64)
+
+
 def _rows(keys: np.ndarray, groups: int, columns: dict[str, np.ndarray]) -> Iterator[dict]:
     """One dict of binary columns per key that occurs."""
     order = np.argsort(keys.astype(np.uint16 if groups <= 1 << 16 else np.int64), kind="stable")
     used, at = np.unique(keys[order], return_index=True)
     columns = {name: values[order] for name, values in columns.items()}
     for key, a, b in zip(used.tolist(), at, [*at[1:], len(keys)]):
-        yield {"part": key} | {name: values[a:b].tobytes() for name, values in columns.items()}
+        yield {"part": key} | {name: _packed(x[a:b]) if name == "docs" else x[a:b].tobytes() for name, x in columns.items()}
 
 
 def _joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
@@ -139,7 +149,8 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         if table["part"][0].as_py() >= parts:
             return table
-        grams, ids = _joined(table, "grams", np.uint64), _joined(table, "docs", np.int64)
+        grams = _joined(table, "grams", np.uint64)
+        ids = np.concatenate([_unpacked(x) for x in table["docs"].to_pylist()])
         order = np.argsort(grams)
         grams, ids = grams[order], ids[order]
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -160,7 +171,7 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
         grams, owners, frequency = [], [], []
         for row in table.to_pylist():
             grams.append(np.frombuffer(row["grams"], np.uint64))
-            owners.append(np.frombuffer(row["docs"], np.int64))
+            owners.append(_unpacked(row["docs"]))
             known = np.frombuffer(row["frequency"], np.uint32)
             frequency.append(known if len(known) else np.full(len(grams[-1]), 2**32 - 1, np.uint32))
         grams, owners, frequency = np.concatenate(grams), np.searchsorted(ids, np.concatenate(owners)), np.concatenate(frequency)
