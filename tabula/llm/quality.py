@@ -22,7 +22,7 @@ from tabula.llm.batches import slices, utf8, word_hashes, words
 from tabula.session import materialize
 
 ORDER = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 CONTEXT = 8  # added to the length tag of a key that stands for a context
 _TAG = 56
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(8)], np.uint64)
@@ -215,7 +215,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
         blocks.groupBy("block").cogroup(learn.groupBy("block")).applyInArrow(_count_ngrams, "gram long, times long")
         .groupBy("gram").agg(F.sum("times").alias("times"))
     )
-    model = kneser_ney(materialize(counts))
+    model = materialize(kneser_ney(materialize(counts)))
     answers = blocks.select("block", "words").mapInArrow(_wanted, "block string, gram long").join(model, "gram")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id long, perplexity double")
     scored = materialize(scored)
