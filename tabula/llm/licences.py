@@ -85,8 +85,9 @@ def parse_expression(text: str) -> list[str]:
                 out.append(top)
         else:
             break
-    if operand and waiting and waiting[-1] in _ORDER:
-        waiting.pop()  # an operator without its right side
+    if operand:  # an operator without its right side
+        while waiting and waiting.pop() == "(":
+            pass
     return out + [x for x in reversed(waiting) if x != "("]
 
 
