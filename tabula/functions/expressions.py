@@ -31,15 +31,14 @@ def sorted_distinct_list(c: Column | str, sep: str = ", ", collation: str | None
 
     Values sort by code point, or by ``collation`` (a Spark collation name such as
     ``"UNICODE"`` or ``"ru"``) when given. NULL, never an empty string, when the group
-    has no value. Without a collation, partial aggregation deduplicates on the map
-    side, so only one value per distinct string and group is shuffled; with one,
-    values are deduplicated after collection. One group's values must fit in one
-    task's memory.
+    has no value. A collation only orders: values that it holds equal stay apart.
+    Group by key and value first where a group is large, so that every value is
+    shuffled once. One group's distinct values must fit in one task's memory.
     """
     if collation is None:
         values = F.array_sort(F.collect_set(_col(c)))
         return F.when(F.size(values) > 0, F.array_join(values, sep))
-    values = F.array_sort(F.array_distinct(F.collect_list(F.collate(_col(c), collation))))
+    values = F.array_sort(F.transform(F.array_sort(F.collect_set(_col(c))), lambda x: F.collate(x, collation)))
     return F.when(F.size(values) > 0, F.array_join(values, sep).cast("string"))
 
 

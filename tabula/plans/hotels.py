@@ -154,12 +154,14 @@ def repeat_guests(
     per_guest = (
         stays(t["booking"], t["room"], t["hotel"])
         .where(F.col("id_customer").isNotNull())
+        .groupBy("id_customer", "hotel_name")
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum("nights").alias("nights"), F.count("nights").alias("stays"))
         .groupBy("id_customer")
         .agg(
-            F.count(F.lit(1)).alias("total_bookings"),
+            F.sum("visits").alias("total_bookings"),
             distinct_count_of_set("hotel_name").alias("hotel_names"),
             sorted_distinct_list("hotel_name", collation=collation).alias("hotel_list"),
-            F.avg("nights").alias("avg_stay"),
+            F.try_divide(F.sum("nights"), F.sum("stays")).alias("avg_stay"),
         )
         .where((F.col("total_bookings") > bookings_over) & (F.col("hotel_names") > hotels_over))
     )
@@ -224,6 +226,8 @@ def guest_hotel_preference(
         t["booking"]
         .where(F.col("id_customer").isNotNull())
         .join(rooms, "id_room")
+        .groupBy("id_customer", "hotel_name")
+        .agg(F.max("tier").alias("tier"))
         .groupBy("id_customer")
         .agg(
             F.max("tier").alias("tier"),

@@ -52,8 +52,9 @@ def assignee_tasks(tasks: DataFrame, collation: str | None = None) -> DataFrame:
 
     Task keys are unique, so counting rows counts distinct tasks.
     """
-    return tasks.groupBy("assignedto").agg(
-        F.count("taskid").alias("totaltasks"),
+    names = tasks.groupBy("assignedto", "taskname").agg(F.count("taskid").alias("tasks"))
+    return names.groupBy("assignedto").agg(
+        F.sum("tasks").alias("totaltasks"),
         sorted_distinct_list("taskname", collation=collation).alias("tasknames"),
     )
 
@@ -280,7 +281,8 @@ def semi_join(spark: SparkSession, source: Source, role_id: int = 1) -> DataFram
 def distinct_string_list(spark: SparkSession, source: Source) -> DataFrame:
     """Per assignee (NULL included): sorted distinct task names joined with ', '."""
     tasks = open_tables(spark, source)["tasks"]
-    return tasks.groupBy("assignedto").agg(sorted_distinct_list("taskname").alias("tasknames"))
+    names = tasks.select("assignedto", "taskname").distinct()
+    return names.groupBy("assignedto").agg(sorted_distinct_list("taskname").alias("tasknames"))
 
 
 def union_all(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,12 +32,16 @@ from tabula.sources import Source, open_tables
 
 
 def results_by_car(results: DataFrame) -> DataFrame:
-    """``(car, race_count, finished_count, position_sum)`` per distinct ``results.car``."""
+    """``(car, race_count, finished_count, position_sum)`` per distinct ``results.car``.
+
+    A car has raced if it has a result; stating so keeps the count in every use of this
+    table, so that reports which use it twice read and shuffle the results once.
+    """
     return results.groupBy("car").agg(
         F.count(F.lit(1)).alias("race_count"),
         F.count("position").alias("finished_count"),
         F.sum("position").alias("position_sum"),
-    )
+    ).where("race_count > 0")
 
 
 def car_statistics(cars: DataFrame, results: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ operation) and joined to ``vehicle`` once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def vehicle_catalog(
     def powered(table: str, bounds: dict, label: str) -> DataFrame:
         return t[table].where(
             (F.col("horsepower") > bounds["hp_over"])
-            & (F.col("engine_capacity") < bounds["capacity_under"])
+            & (F.col("engine_capacity") < F.lit(Decimal(str(bounds["capacity_under"]))))
             & (F.col("price") < bounds["price_under"])
         ).select("model", "horsepower", "engine_capacity", F.lit(label).alias("type"))
 
@@ -91,13 +93,6 @@ def vehicle_catalog(
 
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
-SPORT_MOTORCYCLES_SQL = """
-SELECT v.maker, v.model
-FROM vehicle v JOIN motorcycle m ON m.model = v.model
-WHERE v.type = 'Motorcycle' AND m.type = 'Sport' AND m.horsepower > 150 AND m.price < 20000
-ORDER BY m.horsepower DESC, v.model
-"""
-
 VEHICLE_CATALOG_SQL = """
 SELECT v.maker, a.model, a.horsepower, a.engine_capacity, a.type
 FROM (

@@ -54,8 +54,12 @@ def schema_of(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet`` with its declared schema; a column that the files lack is an error."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    missing = set(schema_of(name).names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(sorted(missing))}: {path}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -8,8 +8,8 @@ arithmetic as :func:`tabula.plans.racing.results_by_car` over all results at onc
 
 Each batch is written with ``overwrite`` into ``<rollup>/batch=<id>``: if a batch is
 replayed after a failure it replaces its own output, so every result is counted
-exactly once. The stream's checkpoint lives under ``spark.checkpoint.dir`` unless a
-location is given.
+exactly once. The stream's checkpoint lies in the rollup folder unless a location is
+given, so a later application resumes where the last one stopped.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabula.functions import mean_of_ints
 from tabula.plans.racing import results_by_car
-from tabula.session import ensure_checkpoint_dir
 from tabula.sources import SCHEMAS
 
 
@@ -39,7 +38,7 @@ def start_car_statistics_rollup(
     otherwise it runs on ``processing_time`` triggers until stopped.
     """
     if checkpoint_location is None:
-        checkpoint_location = f"{ensure_checkpoint_dir(spark).rstrip('/')}/race-results-rollup"
+        checkpoint_location = f"{rollup_folder.rstrip('/')}/_checkpoint"
     stream = spark.readStream.schema(SCHEMAS["results"]).parquet(results_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

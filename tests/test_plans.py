@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabula.plans import hotels, organisation, racing
+from tabula.plans import hotels, organisation, racing, vehicles
 
 QUERIES = [
     getattr(m, n)
@@ -41,11 +41,26 @@ def test_only_needed_columns_are_read(spark, data_root, capsys):
     assert "ReadSchema: struct<car:string,position:int>" in text
 
 
-def test_results_are_scanned_once_for_join_back(spark, data_root, capsys):
-    # The adaptive plan shows reused exchanges once it has run.
-    df = racing.best_car_per_class(spark, str(data_root / "sf0.001"))
-    df.collect()
-    assert "ReusedExchange" in plan_text(df, capsys)
+@pytest.mark.parametrize(
+    "report",
+    [
+        racing.best_car_per_class,
+        racing.best_car_overall,
+        racing.cars_in_best_classes,
+        racing.cars_beating_class_average,
+        racing.classes_with_most_low_finishers,
+    ],
+)
+def test_race_reports_read_results_once(spark, data_root, report):
+    df = report(spark, str(data_root / "sf0.001"))
+    df.collect()  # the adaptive plan shows reused exchanges once it has run
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReadSchema: struct<car:string") == 1
+
+
+def test_capacity_bound_reaches_the_scan(spark, data_root, capsys):
+    text = plan_text(vehicles.vehicle_catalog(spark, str(data_root / "sf0.001")), capsys)
+    assert "LessThan(engine_capacity,3.0" in text
 
 
 def test_guest_columns_not_needed_are_not_read(spark, data_root, capsys):

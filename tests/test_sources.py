@@ -3,8 +3,10 @@
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tabula.functions import sorted_distinct_list
 from tabula.session import ensure_checkpoint_dir, materialize_observed
 from tabula.sources import SCHEMAS, open_tables, read_table, schema_of
 
@@ -42,3 +44,15 @@ def test_materialised_rows_and_observed_counts(spark):
     assert stats == {"rows": 2, "priced": 1}
     assert sorted(out.collect()) == sorted(df.collect())
     assert out.schema == df.schema
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("Kestrel", "GT 1")], "name string, klass string").write.parquet(f"{tmp_path}/cars.parquet")
+    with pytest.raises(ValueError, match="table cars has no column class"):
+        read_table(spark, str(tmp_path), "cars")
+
+
+def test_a_collation_orders_names_but_keeps_both_spellings(spark):
+    names = spark.createDataFrame([("Alder Inn",), ("ALDER INN",), ("birch",), ("Alder Inn",)], "name string")
+    listed = names.agg(sorted_distinct_list("name", collation="UNICODE_CI").alias("x")).first()["x"]
+    assert sorted(listed.split(", ")) == ["ALDER INN", "Alder Inn", "birch"]
