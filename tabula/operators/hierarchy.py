@@ -16,9 +16,10 @@ recursive query, and no round depends on Spark's recursion limits.
 Every round is written to a table under ``spark.checkpoint.dir``: plans stay short and
 a lost executor only repeats the current round; the round's counts are observed by
 the write itself. Nodes whose walk has ended are kept in their own pieces and never
-move again; only the active ones are joined. A small, exactly counted side of a
-round's join is broadcast; otherwise both sides are shuffled and AQE splits skewed
-keys (one manager can have a large share of all nodes below it).
+move again; only the active ones are joined. Rounds are read back from their files, so
+Spark knows their sizes and broadcasts a side only below the session's own threshold;
+otherwise both sides are shuffled and AQE splits skewed keys (one manager can have a
+large share of all nodes below it).
 """
 
 from __future__ import annotations
@@ -30,10 +31,6 @@ from pyspark.sql import functions as F
 
 from tabula.session import materialize_observed
 
-# A round's side is broadcast only while its exactly counted size stays below this
-# many rows (a few tens of bytes each).
-BROADCAST_ROWS = 1_000_000
-
 
 class CycleError(ValueError):
     """Raised when following parents from a node leads back to that node."""
@@ -44,10 +41,6 @@ class CycleError(ValueError):
 FIRST_HOPS = 4
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
 def _first_hops(nodes: DataFrame, node: str, parent: str, hops: int = FIRST_HOPS) -> DataFrame:
     """``(node, p1 .. p<hops>)``: the ancestors 1..hops steps up, NULL past the end.
 
@@ -62,13 +55,7 @@ def _first_hops(nodes: DataFrame, node: str, parent: str, hops: int = FIRST_HOPS
     return walk
 
 
-def ancestor_pairs(
-    nodes: DataFrame,
-    node: str = "employeeid",
-    parent: str = "managerid",
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame, node: str = "employeeid", parent: str = "managerid") -> DataFrame:
     """Every ``(node, ancestor, distance)`` with ``ancestor`` reached from ``node`` in
     ``distance >= 1`` parent steps.
 
@@ -101,16 +88,12 @@ def ancestor_pairs(
         # ``known`` holds every pair at distance 1..step; the frontier the pairs at
         # exactly ``step``. Joining them yields the distances step+1..2*step.
         known = reduce(DataFrame.unionByName, pieces)
-        hop = _maybe_broadcast(
-            frontier.select(
-                F.col("node").alias("start"), F.col("ancestor").alias("via"), F.col("distance").alias("d0")
-            ),
-            frontier_rows,
-            broadcast_rows,
+        hop = frontier.select(
+            F.col("node").alias("start"), F.col("ancestor").alias("via"), F.col("distance").alias("d0")
         )
         step *= 2
         fresh, stats = materialize_observed(
-            known.join(hop, known["node"] == hop["via"]).select(
+            known.join(hop, F.col("node") == F.col("via")).select(
                 F.col("start").alias("node"),
                 F.col("ancestor"),
                 (F.col("d0") + F.col("distance")).alias("distance"),
@@ -129,8 +112,6 @@ def subtree_members(
     root_id: int,
     node: str = "employeeid",
     parent: str = "managerid",
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Ids (column ``node``) of ``root_id`` and every node below it at any depth.
 
@@ -180,9 +161,8 @@ def subtree_members(
         target = current.select(
             F.col("node").alias("t_node"), F.col("jump").alias("t_jump"), F.col("seen").alias("t_seen")
         )
-        moving = _maybe_broadcast(active, active_rows, broadcast_rows)
         moved, stats = materialize_observed(
-            moving.join(target, moving["jump"] == target["t_node"]).select(
+            active.join(target, F.col("jump") == F.col("t_node")).select(
                 "node", F.col("t_jump").alias("jump"), (F.col("seen") | F.col("t_seen")).alias("seen")
             ),
             active=F.count("jump"),
@@ -206,20 +186,15 @@ def _first_state(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def subtree_sizes(
-    nodes: DataFrame,
-    node: str = "employeeid",
-    parent: str = "managerid",
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def subtree_sizes(nodes: DataFrame, node: str = "employeeid", parent: str = "managerid") -> DataFrame:
     """``(node, size)``: how many nodes the subtree of each node holds, itself included.
 
     Works in ``O(nodes * log(depth))`` without listing ancestor pairs. With ``jump``
     the ancestor ``reach`` steps up and ``size`` the nodes less than ``reach`` steps
-    below, a round adds to every node the sizes of the nodes whose jump points at it
-    (a grouped sum) and doubles every jump. Raises :class:`CycleError` if the parent
-    pointers contain a cycle.
+    below, a round adds the size of every node to the node its jump points at and
+    doubles every jump. Only nodes whose walk goes on are written again; what the
+    rounds add to all others is summed once at the end. Raises :class:`CycleError` if
+    the parent pointers contain a cycle.
     """
     hops = FIRST_HOPS
     walk = _first_state(nodes, node, parent)
@@ -229,7 +204,7 @@ def subtree_sizes(
         .groupBy("up")
         .agg(F.count(F.lit(1)).alias("below"))
     )
-    state, stats = materialize_observed(
+    first, stats = materialize_observed(
         walk.join(near, walk["node"] == near["up"], "left").select(
             "node", "jump", (F.lit(1) + F.coalesce("below", F.lit(0))).cast("bigint").alias("size")
         ),
@@ -237,41 +212,31 @@ def subtree_sizes(
         active=F.count("jump"),
     )
     total, active_rows, reach = stats["total"], stats["active"], hops
+    active = first.where(F.col("jump").isNotNull())
+    gains = []
     while active_rows:
         if reach >= total:
             raise CycleError("reporting cycle: some parent walks never end")
-        active = state.where(F.col("jump").isNotNull())
-        gains = _maybe_broadcast(
-            active.groupBy(F.col("jump").alias("g_node")).agg(F.sum("size").alias("gain")), active_rows, broadcast_rows
-        )
-        lookup = state.select(F.col("node").alias("l_node"), F.col("jump").alias("l_jump"))
-        moving = _maybe_broadcast(
-            active.select(F.col("node").alias("m_node"), F.col("jump").alias("m_jump")), active_rows, broadcast_rows
-        )
-        moved = moving.join(lookup, moving["m_jump"] == lookup["l_node"]).select("m_node", "l_jump")
-        moved = _maybe_broadcast(moved, active_rows, broadcast_rows)
-        state, stats = materialize_observed(
-            state.join(gains, state["node"] == gains["g_node"], "left")
-            .join(moved, state["node"] == moved["m_node"], "left")
-            .select(
-                "node",
-                F.col("l_jump").alias("jump"),
-                (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size"),
-            ),
-            active=F.count("jump"),
+        gains.append(active.select(F.col("jump").alias("g_node"), F.col("size").alias("gain")))
+        gained = gains[-1].groupBy("g_node").agg(F.sum("gain").alias("gain"))
+        target = active.select(F.col("node").alias("t_node"), F.col("jump").alias("t_jump"))
+        active, stats = materialize_observed(
+            active.join(target, F.col("jump") == F.col("t_node"))
+            .join(gained, F.col("node") == F.col("g_node"), "left")
+            .select("node", F.col("t_jump").alias("jump"), (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size")),
+            active=F.count(F.lit(1)),
         )
         active_rows = stats["active"]
         reach *= 2
-    return state.select(F.col("node").alias(node), "size")
+    if not gains:
+        return first.select(F.col("node").alias(node), "size")
+    gained = reduce(DataFrame.unionByName, gains).groupBy("g_node").agg(F.sum("gain").alias("gain"))
+    return first.join(gained, F.col("node") == F.col("g_node"), "left").select(
+        F.col("node").alias(node), (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size")
+    )
 
 
-def chain_depths(
-    nodes: DataFrame,
-    node: str = "employeeid",
-    parent: str = "managerid",
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def chain_depths(nodes: DataFrame, node: str = "employeeid", parent: str = "managerid") -> DataFrame:
     """``(node, levels, top)``: the number of ancestors of each node and the last one.
 
     ``top`` is the head of the node's tree, or the parent id that names no node where
@@ -305,9 +270,8 @@ def chain_depths(
             F.col("levels").alias("l_levels"),
             F.col("top").alias("l_top"),
         )
-        moving = _maybe_broadcast(active, active_rows, broadcast_rows)
         moved, stats = materialize_observed(
-            moving.join(lookup, moving["jump"] == lookup["l_node"]).select(
+            active.join(lookup, F.col("jump") == F.col("l_node")).select(
                 "node",
                 F.col("l_jump").alias("jump"),
                 (F.col("levels") + F.col("l_levels")).alias("levels"),

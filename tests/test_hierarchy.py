@@ -172,3 +172,18 @@ def test_a_manager_with_a_third_of_everyone_as_direct_reports(spark):
     assert totals == {e: (direct[e], below[e]) for e in parent}
     assert organisation.subtree(spark, src).count() == n
     assert organisation.transitive_closure(spark, src).count() == sum(below.values())
+
+
+@pytest.mark.parametrize("query", [organisation.subordinate_totals, organisation.reporting_depth,
+                                   organisation.transitive_closure, organisation.subtree])
+def test_walks_agree_when_no_join_is_broadcast(spark, query):
+    src = {"employees": employees_df(spark, random_forest(4, 300) + chain(40, start=5000))}
+    expected = sorted(map(repr, query(spark, src).collect()))
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        assert sorted(map(repr, query(spark, src).collect())) == expected
+    finally:
+        for name in names:
+            spark.conf.unset(name)
