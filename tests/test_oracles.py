@@ -4,7 +4,7 @@ NULLs, repeated rows and repeated keys."""
 import pytest
 from compare import assert_same_rows
 
-from tabula.plans import hotels, organisation, racing
+from tabula.plans import hotels, occupancy, organisation, racing
 
 CASES = [
     (racing, name, name.upper() + "_SQL")
@@ -30,6 +30,8 @@ CASES = [
 ] + [
     (hotels, "round_half_up_prices", "ROUND_HALF_UP_SQL"),
     (hotels, "typed_null_padding", "TYPED_NULL_SQL"),
+    (occupancy, "double_bookings", "DOUBLE_BOOKINGS_SQL"),
+    (occupancy, "hotel_monthly_occupancy", "HOTEL_MONTHLY_OCCUPANCY_SQL"),
 ] + [
     (organisation, name, name.upper() + "_SQL")
     for name in [
