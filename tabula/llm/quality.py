@@ -23,6 +23,7 @@ from tabula.session import materialize
 
 ORDER = 5
 BLOCK_BYTES = 12 << 20
+BATCH_ROWS = 1 << 16
 CONTEXT = 8  # added to the length tag of a key that stands for a context
 _TAG = 56
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(8)], np.uint64)
@@ -168,7 +169,9 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, packed in zip(batch["block"].to_pylist(), batch["words"].to_pylist()):
             spelling = Spelling(packed)
             keys = np.concatenate([np.unique(spelling.keys(k, c)[1]) for k in range(1, ORDER + 1) for c in (False, True)])
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(keys)), "gram": keys.view(np.int64)})
+            for start in range(0, len(keys), BATCH_ROWS):
+                some = keys[start : start + BATCH_ROWS].view(np.int64)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(some)), "gram": some})
 
 
 def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
