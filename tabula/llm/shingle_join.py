@@ -10,7 +10,8 @@ one task.
 2. Documents that are left are compared if they share one of their first n-grams in the
    order; similar documents always do. First each is paired with the smallest document
    that has the same n-gram, which joins most near copies through few pairs; then come
-   all those that are not yet connected.
+   all those that are not yet connected. Where most documents of an n-gram are connected,
+   the others meet that component once, however many n-grams they share with it.
 3. Segments of the hash range count the overlap of each pair separately; the sum decides.
 """
 
@@ -231,19 +232,37 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _similar_in_tiles(rows: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Connections (a, b) among the documents of long lists.
-
-    A list is dealt into blocks, and each pair of blocks is compared as one matrix product
-    per segment. Only a spanning star of what is connected leaves the task, never all pairs.
-    """
+def _list_tiles(rows: DataFrame) -> DataFrame:
+    """Each list dealt into blocks, with a tile for every pair of its blocks."""
     blocks = F.ceil(F.col("length") / TILE_DOCS).cast("int")
-    tiles = (
-        rows.select("gram", F.col("x.doc_id").alias("doc_id"), F.pmod(F.xxhash64("x.doc_id"), blocks).alias("i"), blocks.alias("blocks"))
+    return (
+        rows.select("gram", "x.doc_id", "x.n", F.pmod(F.xxhash64("x.doc_id"), blocks).alias("i"), blocks.alias("blocks"))
         .withColumn("j", F.explode(F.expr("sequence(0, blocks - 1)")))
         .where("i != j or blocks = 1")
-        .select("doc_id", "gram", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
+        .select("gram", F.lit(None).cast("long").alias("hub"), "doc_id", "n", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
+    )
+
+
+def _hub_tiles(rows: DataFrame) -> DataFrame:
+    """The documents of each hub, and those that share a list with it, dealt into blocks, with a tile for every block of one and the other."""
+    docs = rows.select("hub", "x.doc_id", "x.n", F.expr("x.component = hub").alias("inside")).distinct()
+    blocks = docs.groupBy("hub").agg(
+        F.ceil(F.count_if("inside") / TILE_DOCS).cast("int").alias("inner"), F.ceil(F.count_if(~F.col("inside")) / TILE_DOCS).cast("int").alias("outer")
     )
+    return (
+        docs.join(blocks, "hub")
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(inside, inner, outer))"))
+        .withColumn("other", F.explode(F.expr("sequence(0, if(inside, outer, inner) - 1)")))
+        .select(F.lit(None).cast("long").alias("gram"), "hub", "doc_id", "n", F.expr("if(inside, own, other)").alias("i"), F.expr("if(inside, other, own)").alias("j"))
+    )
+
+
+def _similar_in_tiles(tiles: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Connections (a, b) among the documents of each tile.
+
+    A tile is compared as one matrix product per segment. Only a spanning star of what is
+    connected leaves the task, never all pairs.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         ids, at, owner = np.unique(np.asarray(table["doc_id"]), return_index=True, return_inverse=True)
@@ -272,8 +291,7 @@ def _similar_in_tiles(rows: DataFrame, segments: DataFrame, percent: int) -> Dat
         found = label != np.arange(len(ids))
         return pa.table({"a": ids[label[found]], "b": ids[found]})
 
-    sized = segments.join(rows.select(F.col("x.doc_id").alias("doc_id"), F.col("x.n").alias("n")).distinct(), "doc_id")
-    return tiles.join(sized, "doc_id").groupBy("gram", "i", "j").applyInArrow(compare, "a long, b long")
+    return tiles.join(segments, "doc_id").groupBy("gram", "hub", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -310,10 +328,16 @@ def near_duplicates(
         F.min("x.component").alias("low"), F.max("x.component").alias("high"), F.count(F.lit(1)).alias("length")
     )
     grown = materialize(grown.join(lists.where("low < high").select("gram", "length"), "gram"))
-    short = grown.where(F.col("length") <= SHORT_LIST)
+    size = F.count(F.lit(1))
+    hubs = grown.where(F.col("length") > SHORT_LIST).groupBy("gram", "length", F.col("x.component").alias("hub")).agg(size.alias("members"))
+    grown = materialize(grown.drop("length").join(hubs.where("members * 2 > length").select("gram", "hub"), "gram", "left"))
+    others = grown.where("hub is null or x.component != hub").select("gram", "x")
+    others = materialize(others.join(others.groupBy("gram").agg(size.alias("length")), "gram"))
+    short = others.where(F.col("length") <= SHORT_LIST)
     short = short.join(short.select("gram", F.col("x").alias("y")), "gram").where("x.component < y.component")
     close = _similar(_pairs(short, percent), segments, percent)
-    links = links.union(materialize(close.union(_similar_in_tiles(grown.where(F.col("length") > SHORT_LIST), segments, percent))))
+    tiles = _list_tiles(others.where(F.col("length") > SHORT_LIST)).union(_hub_tiles(grown.where("hub is not null")))
+    links = links.union(materialize(close.union(_similar_in_tiles(tiles, segments, percent))))
     groups = connected_components(links, "a", "b")
     return (
         heads.select("doc_id", F.col("n").alias("n_shingles"))
