@@ -30,11 +30,11 @@ _MASKS = np.array([(1 << 8 * k) - 1 for k in range(8)], np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents in blocks: ids, words per document, and each word as its place among the block's distinct words."""
+    """Documents in blocks: ids, languages, words per document, and each word as its place among the block's distinct words."""
     waiting: list[tuple] = []
 
     def flush() -> pa.RecordBatch:
-        ids, counts, hashes, data, first, end = zip(*waiting)
+        ids, langs, counts, hashes, data, first, end = zip(*waiting)
         shift = np.cumsum([0, *map(len, data)])
         first = np.concatenate([x + s for x, s in zip(first, shift)])
         end = np.concatenate([x + s for x, s in zip(end, shift)])
@@ -52,6 +52,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "block": [uuid.uuid4().hex],
                 "ids": [np.concatenate(ids).tobytes()],
+                "langs": pa.array([sum(langs, [])], pa.list_(pa.string())),
                 "counts": [np.concatenate(counts).astype(np.int32).tobytes()],
                 "places": [pack(planes)],
                 "words": [pack(distinct)],
@@ -61,8 +62,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, starts = utf8(batch["text"])
         first, end, own = words(data, starts)
-        waiting.append((np.asarray(batch["doc_id"]), np.diff(own), word_hashes(data, first, end), data, first, end))
-        if sum(len(x[3]) for x in waiting) >= BLOCK_BYTES:
+        known = np.asarray(batch["doc_id"]), batch["lang"].to_pylist()
+        waiting.append((*known, np.diff(own), word_hashes(data, first, end), data, first, end))
+        if sum(len(x[4]) for x in waiting) >= BLOCK_BYTES:
             yield flush()
     if waiting:
         yield flush()
@@ -177,7 +179,7 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     keys, values = np.asarray(answers["gram"]).view(np.uint64), np.asarray(answers["value"])
     order = np.argsort(keys)
-    found = []
+    found, langs = [], []
     for block in blocks.to_pylist():
         counts = np.frombuffer(block["counts"], np.int32)
         spelling, places = Spelling(block["words"]), _unpack(block["places"])
@@ -187,8 +189,9 @@ def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         sums = [np.diff(np.concatenate([[0], np.cumsum(x[places])])[edges]) for x in (per_word, letters)]
         with np.errstate(invalid="ignore", divide="ignore"):
             found.append((np.frombuffer(block["ids"], np.int64), np.exp(-sums[0] / sums[1])))
+        langs += block["langs"]
     ids, perplexity = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
-    return pa.table({"doc_id": ids, "perplexity": pa.array(perplexity, from_pandas=True)})
+    return pa.table({"doc_id": ids, "lang": pa.array(langs, pa.string()), "perplexity": pa.array(perplexity, from_pandas=True)})
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, margin: float = 2.0) -> DataFrame:
@@ -204,7 +207,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
     trusted = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     blocks = materialize(
-        rows.select("doc_id", "text").mapInArrow(_blocks, "block string, ids binary, counts binary, places binary, words binary")
+        rows.mapInArrow(_blocks, "block string, ids binary, langs array<string>, counts binary, places binary, words binary")
     )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,11 +223,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
     )
     model = materialize(kneser_ney(materialize(counts)))
     answers = blocks.select("block", "words").mapInArrow(_wanted, "block string, gram long").join(model, "gram")
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id long, perplexity double")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id long, lang string, perplexity double")
     scored = materialize(scored)
 
-    known = rows.select("doc_id", "lang").distinct()
-    scored = scored.join(known, "doc_id")
     limit = F.expr(f"percentile_approx(perplexity, {quantile}, 10000)") * margin
     good = scored.join(trusted, "doc_id", "left_semi")
     limits = good.groupBy("lang").agg(limit.alias("own"))

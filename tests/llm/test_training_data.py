@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabula.llm import shingle_join
 from tabula.llm.embedding_dedup import embedding_duplicates
 from tabula.llm.exact_dedup import QuotientFilter, exact_duplicates
 from tabula.llm.language import learn_profiles, predict_language
@@ -60,19 +61,47 @@ def test_quotient_filters_merge_without_loss():
     assert sum(len(r) for _, r, _ in merged.runs()) == len(values)
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def linked_by_all_pairs(docs):
+    """Set size and component of every document, from comparing each with each."""
     sets = {}
     for row in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (row["text"] or "").lower())
         sets[row["doc_id"]] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
-    component = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if 100 * len(a & b) >= 75 * len(a | b) > 0:
-                    component[i] = component[j] = min(component[i], component[j])
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect()}
-    assert found == {i: (len(s), component[i]) for i, s in sets.items()}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if 100 * len(a & b) >= 75 * len(a | b) > 0]
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before = dict(component)
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return {i: (len(s), component[i]) for i, s in sets.items()}
+
+
+def near_duplicates_by_id(docs):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect()}
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    assert near_duplicates_by_id(docs) == linked_by_all_pairs(docs)
+
+
+def test_long_lists_of_near_duplicates_match_all_pairs(spark, monkeypatch):
+    """Many texts share parts of one original; small limits send them through every kind of tile."""
+    monkeypatch.setattr(shingle_join, "SHORT_LIST", 3)
+    monkeypatch.setattr(shingle_join, "TILE_DOCS", 8)
+    hubs = []
+    monkeypatch.setattr(shingle_join, "_hub_tiles", lambda rows, build=shingle_join._hub_tiles: hubs.append(build(rows)) or hubs[0])
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    base = rng.choices(words, k=120)
+    tails = [rng.choices(words, k=60) for _ in range(4)]
+    rows = []
+    for i in range(90):
+        keep = 120 - rng.randrange(4) if i % 3 else rng.randrange(60, 110)
+        rows.append((i, " ".join([*base[:keep], *rng.choice(tails)[: 120 - keep]]), "en", "a", None))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    expected = linked_by_all_pairs(docs)
+    assert near_duplicates_by_id(docs) == expected and len({c for _, c in expected.values()}) > 1
+    assert hubs[0].count()
 
 
 def test_quality_keeps_what_resembles_trusted_text(spark, docs):
@@ -81,6 +110,9 @@ def test_quality_keeps_what_resembles_trusted_text(spark, docs):
     found = {r["doc_id"]: r["kept"] for r in judge_quality(docs.union(junk), trusted).collect()}
     assert all(found[i] for i in range(28)) and not found[90] and not found[50]
     assert all(r["kept"] for r in judge_quality(docs, trusted.limit(0)).collect())
+    twice = spark.createDataFrame([(90, "Same text", "de", "a", None), (None, "Same text", "de", "a", None)], SCHEMA)
+    repeated = judge_quality(docs.union(junk).union(twice), trusted.union(trusted)).where("doc_id = 90 or doc_id is null").collect()
+    assert sorted(r["lang"] for r in repeated) == ["de", "en"]
 
 
 def test_language_profiles(spark):
