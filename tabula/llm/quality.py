@@ -5,30 +5,47 @@ of single words, from the blank before a word to the blank after it. All trusted
 are counted. Counts, context totals and lower orders are tables that Spark joins by n-gram.
 For scoring, documents are indexed in blocks: a block asks for the n-grams of its distinct
 words once, however often they occur in it, and the model's answers meet the block again.
+
+Well-spelt words can still stand in a senseless order. So words and pairs of neighbours are
+counted too, and a document is judged by how much likelier its words are on their own than
+after the word before them. Trusted documents are judged without their own counts, as new
+text would be.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.batches import slices, utf8, word_hashes, words
+from tabula.llm.batches import mix, slices, utf8, word_hashes, words
 from tabula.session import materialize
 
 ORDER = 5
 BLOCK_BYTES = 12 << 20
 BATCH_ROWS = 1 << 16
 CONTEXT = 8  # added to the length tag of a key that stands for a context
+NEW_WORDS = 0.75  # a word seen n times has had about n ** NEW_WORDS different words after it
 _TAG = 56
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(8)], np.uint64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed planes: all lowest bytes first, then the next ones."""
+    return zstandard.ZstdCompressor(1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpack(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents in blocks: ids, languages, words per document, and each word as its place among the block's distinct words."""
     waiting: list[tuple] = []
@@ -44,8 +61,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
         at = at[order]
-        planes = rank[place].view(np.uint8).reshape(-1, 4).T.tobytes()
-        pack = zstandard.ZstdCompressor(1).compress
         distinct = b" ".join([text[a:b] for a, b in zip(first[at].tolist(), end[at].tolist())])
         waiting.clear()
         return pa.RecordBatch.from_pydict(
@@ -54,8 +69,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "ids": [np.concatenate(ids).tobytes()],
                 "langs": pa.array([sum(langs, [])], pa.list_(pa.string())),
                 "counts": [np.concatenate(counts).astype(np.int32).tobytes()],
-                "places": [pack(planes)],
-                "words": [pack(distinct)],
+                "places": [_pack(rank[place])],
+                "words": [zstandard.ZstdCompressor(1).compress(distinct)],
             }
         )
 
@@ -70,11 +85,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _unpack(places: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(places), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-
-
 class Spelling:
     """The n-grams inside a block's distinct words."""
 
@@ -111,6 +121,54 @@ class Spelling:
         return np.bincount(self.word, np.log(chance), len(self.ends))
 
 
+class Neighbours:
+    """A block's words and pairs of neighbouring words, with a key for each and one (the first) for all words together."""
+
+    def __init__(self, spelling: Spelling, places: np.ndarray, counts: np.ndarray) -> None:
+        blanks = np.flatnonzero(spelling.data == 0x20)
+        hashes = word_hashes(spelling.data, blanks[:-1] + 1, blanks[1:])
+        self.places, self.n_words = places.astype(np.int64), len(hashes)
+        self.doc = np.repeat(np.arange(len(counts)), counts)
+        self.second = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1  # words that have one before them
+        pairs, self.pair = np.unique(self.places[self.second - 1] * self.n_words + self.places[self.second], return_inverse=True)
+        before, after = np.divmod(pairs, self.n_words)
+        keys = np.concatenate([np.zeros(1, np.uint64), hashes, mix(hashes[before] * np.uint64(3) + hashes[after])]) >> np.uint64(8)
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def times(self, good: np.ndarray) -> np.ndarray:
+        """How often the chosen documents hold what each key stands for."""
+        use = good[self.doc]
+        words = np.bincount(self.places[use], minlength=self.n_words)
+        pairs = np.bincount(self.pair[use[self.second]], minlength=len(self.keys) - self.n_words - 1)
+        return np.concatenate([[use.sum()], words, pairs])[self.order].astype(np.uint64)
+
+    def disorder(self, total: np.ndarray, good: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """For each document, how many times likelier its words are on their own than after the word before, as a
+        geometric mean. ``total`` has the counts of all keys, ``spelt`` each word's log probability by its spelling."""
+        known = np.empty(len(total))
+        known[self.order] = total
+        own = good[self.doc]
+
+        def others(seen: np.ndarray, doc: np.ndarray, item: np.ndarray, own: np.ndarray) -> np.ndarray:
+            seen = seen[item].copy()
+            _, place, times = np.unique(doc[own] * (len(total) + 1) + item[own], return_inverse=True, return_counts=True)
+            seen[own] -= times[place]
+            return seen
+
+        words = others(known[1 : self.n_words + 1], self.doc, self.places, own)
+        pairs = others(known[self.n_words + 1 :], self.doc[self.second], self.pair, own[self.second])
+        everything = known[0] - np.where(good, np.bincount(self.doc, minlength=len(good)), 0)[self.doc]
+        new = np.maximum(everything, 1) ** NEW_WORDS
+        alone = ((words + new * np.exp(spelt[self.places])) / (everything + new))[self.second]
+        before = words[self.second - 1]
+        new = np.maximum(before, 1) ** NEW_WORDS
+        gain = np.log((pairs / np.maximum(alone, 1e-300) + new) / (before + new))
+        doc = self.doc[self.second]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            return np.exp(-np.bincount(doc, gain, len(good)) / np.bincount(doc, minlength=len(good)))
+
+
 def _count_ngrams(blocks: pa.Table, trusted: pa.Table) -> pa.Table:
     """How often the block's trusted documents hold each n-gram that has no longer one: full ones and those that start a word."""
     found = []
@@ -176,7 +234,40 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(some)), "gram": some})
 
 
+def _count_neighbours(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Every block's keys in ``parts`` ranges, with their counts in its trusted documents; the first range also says which those are."""
+
+    def count(blocks: pa.Table, trusted: pa.Table) -> pa.Table:
+        rows = []
+        for block in blocks.to_pylist():
+            good = np.isin(np.frombuffer(block["ids"], np.int64), np.asarray(trusted["doc_id"]))
+            found = Neighbours(Spelling(block["words"]), _unpack(block["places"]), np.frombuffer(block["counts"], np.int32))
+            times = found.times(good)
+            edges = np.searchsorted(found.keys, np.array([(k << _TAG) // parts for k in range(1, parts)], np.uint64))
+            for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(times)])):
+                keys = np.diff(found.keys[a:b], prepend=np.uint64(0))
+                rows.append((block["block"], part, _pack(keys), _pack(times[a:b]), b"" if part else np.packbits(good).tobytes()))
+        names = ("block", "part", "keys", "times", "trusted")
+        kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
+
+    return count
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The sum over all blocks for each key of a block, in the block's order."""
+    keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    times = np.concatenate([_unpack(x, np.uint64) for x in table["times"].to_pylist()])
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, times, len(found)).astype(np.uint64)[place]
+    edges = np.cumsum([0, *map(len, keys)])
+    packed = [_pack(total[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+    return table.select(["block", "part", "trusted"]).append_column("times", pa.array(packed, pa.binary()))
+
+
 def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    neighbours = answers.filter(pc.is_valid(answers["part"])).sort_by("part")
+    answers = answers.filter(pc.is_null(answers["part"]))
     keys, values = np.asarray(answers["gram"]).view(np.uint64), np.asarray(answers["value"])
     order = np.argsort(keys)
     found, langs = [], []
@@ -188,19 +279,25 @@ def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         edges = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.diff(np.concatenate([[0], np.cumsum(x[places])])[edges]) for x in (per_word, letters)]
         with np.errstate(invalid="ignore", divide="ignore"):
-            found.append((np.frombuffer(block["ids"], np.int64), np.exp(-sums[0] / sums[1])))
+            perplexity = np.exp(-sums[0] / sums[1])
+        total = np.concatenate([_unpack(x, np.uint64) for x in neighbours["times"].to_pylist()])
+        good = np.unpackbits(np.frombuffer(neighbours["trusted"][0].as_py(), np.uint8), count=len(counts)).astype(bool)
+        disorder = Neighbours(spelling, places, counts).disorder(total, good, per_word)
+        found.append((np.frombuffer(block["ids"], np.int64), perplexity, disorder))
         langs += block["langs"]
-    ids, perplexity = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0))
-    return pa.table({"doc_id": ids, "lang": pa.array(langs, pa.string()), "perplexity": pa.array(perplexity, from_pandas=True)})
+    ids, *marks = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+    perplexity, disorder = (pa.array(x, pa.float64(), from_pandas=True) for x in marks)
+    return pa.table({"doc_id": ids, "lang": pa.array(langs, pa.string()), "perplexity": perplexity, "disorder": disorder})
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, margin: float = 2.0) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity`` (per byte), ``limit`` and ``kept`` of every document.
+    """``doc_id``, ``lang``, ``perplexity`` (per byte), ``limit``, ``disorder``, ``disorder_limit`` and ``kept`` of every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted`` has the ``doc_id`` of the
-    documents to learn from. A document is kept if its perplexity is at most ``margin``
+    documents to learn from. A document is kept if its perplexity and its disorder (how many
+    times likelier its words are on their own than in their order) are each at most ``margin``
     times the ``quantile`` of the trusted documents in its language, or in all languages
-    where it has none. Texts that are null or have no words have no perplexity and are
+    where it has none. Texts of a single word have no disorder. Texts that are null or have no words have no perplexity and are
     rejected, unless nothing is trusted: then everything is kept. Rows without an id are
     left out; rows that repeat an id are judged each by its own text.
     """
@@ -223,21 +320,33 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
     )
     model = materialize(kneser_ney(materialize(counts)))
     answers = blocks.select("block", "words").mapInArrow(_wanted, "block string, gram long").join(model, "gram")
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, "doc_id long, lang string, perplexity double")
+    neighbours = (
+        blocks.groupBy("block").cogroup(learn.groupBy("block"))
+        .applyInArrow(_count_neighbours(max(blocks.count(), 1)), "block string, part int, keys binary, times binary, trusted binary")
+        .groupBy("part").applyInArrow(_add_up, "block string, part int, trusted binary, times binary")
+    )
+    answers = answers.unionByName(neighbours, allowMissingColumns=True)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score, "doc_id long, lang string, perplexity double, disorder double"
+    )
     scored = materialize(scored)
 
-    limit = F.expr(f"percentile_approx(perplexity, {quantile}, 10000)") * margin
+    def limits(own: str) -> list[Column]:
+        return [(F.expr(f"percentile_approx({x}, {quantile}, 10000)") * margin).alias(f"{own}_{x}") for x in ("perplexity", "disorder")]
+
     good = scored.join(trusted, "doc_id", "left_semi")
-    limits = good.groupBy("lang").agg(limit.alias("own"))
-    overall = good.agg(limit.alias("overall"))
     lang = F.col("lang").eqNullSafe(F.col("other"))
     return (
-        scored.join(F.broadcast(overall))
-        .join(limits.withColumnRenamed("lang", "other"), lang, "left")
-        .withColumn("limit", F.coalesce("own", "overall"))
+        scored.join(F.broadcast(good.agg(*limits("all"))))
+        .join(good.groupBy(F.col("lang").alias("other")).agg(*limits("own")), lang, "left")
+        .withColumn("limit", F.coalesce("own_perplexity", "all_perplexity"))
+        .withColumn("disorder_limit", F.coalesce("own_disorder", "all_disorder"))
         .select(
-            "doc_id", "lang", "perplexity", "limit",
-            F.coalesce(F.col("perplexity") <= F.col("limit"), F.col("limit").isNull()).alias("kept"),
+            "doc_id", "lang", "perplexity", "limit", "disorder", "disorder_limit",
+            (
+                F.coalesce(F.col("perplexity") <= F.col("limit"), F.col("limit").isNull())
+                & F.coalesce(F.col("disorder") <= F.col("disorder_limit"), F.lit(True))
+            ).alias("kept"),
         )
     )
 

@@ -115,6 +115,24 @@ def test_quality_keeps_what_resembles_trusted_text(spark, docs):
     assert sorted(r["lang"] for r in repeated) == ["de", "en"]
 
 
+def test_quality_rejects_words_in_senseless_order(spark):
+    """Made-up text in which each word has three possible successors, and the same words shuffled."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(200)]
+    after = {w: rng.choices(words, k=3) for w in words}
+    rows = []
+    for i in range(80):
+        text = [rng.choice(words)]
+        while len(text) < 120:
+            text.append(rng.choice(after[text[-1]]))
+        rows.append((i, " ".join(text), "en", "a", None))
+        if i >= 60:
+            rows.append((100 + i, " ".join(rng.sample(text, len(text))), "en", "a", None))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = {r["doc_id"]: r["kept"] for r in judge_quality(docs, docs.where("doc_id < 60").select("doc_id")).collect()}
+    assert len(found) == 100 and all(kept == (i < 100) for i, kept in found.items())
+
+
 def test_language_profiles(spark):
     rows = [(1, "the house and the garden are there", "en"), (2, "das haus und der garten sind dort", "de"), (3, None, "en"), (4, "123", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
