@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that its predecessor left and returns those that stay, with
-their columns; the last one returns the packed pieces. Documents without an id can't be
-judged or compared and pass the filters.
+their columns; the last one returns the packed pieces. The first stage gives every row a key,
+and later decisions name rows by it: ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -20,25 +20,38 @@ from tabula.llm.shingle_join import near_duplicates
 from tabula.session import materialize
 
 
+ROW = "__row"
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rejected ids are written first, so that Spark knows their size when it plans the join."""
-    return docs.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """``rejected`` has row keys as ``doc_id``. They are written first, so that Spark knows their size when it plans the join."""
+    rejected = materialize(rejected.select(F.col("doc_id").alias(ROW)))
+    return docs.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of the well-labelled ones doesn't find too surprising."""
-    judged = judge_quality(docs, trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return _without(docs, judged.where("not kept"))
+    """Documents that a model of the well-labelled ones doesn't find too surprising, with their row keys.
+
+    Keys follow the order of ids, null last, so that the smallest key of a group has its smallest id.
+    """
+    docs = materialize(docs.withColumn("__place", F.monotonically_increasing_id()))
+    labelled = trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    trusted = docs.select("doc_id", "__place").join(labelled, "doc_id", "left_semi").select(F.col("__place").alias("doc_id"))
+    judged = judge_quality(docs.withColumn("doc_id", F.col("__place")), trusted)
+    kept = docs.select("doc_id", "__place").join(judged.where("kept").select(F.col("doc_id").alias("__place")), "__place")
+    order = F.col("doc_id").asc_nulls_last(), F.col("__place")
+    keys = kept.repartitionByRange(*order).sortWithinPartitions(*order).select("__place", F.monotonically_increasing_id().alias(ROW))
+    return docs.join(materialize(keys), "__place").drop("__place")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The longest original of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    return _without(docs, exact_duplicates(docs, ROW).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    return _without(docs, near_duplicates(docs, ROW).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
