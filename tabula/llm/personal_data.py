@@ -4,7 +4,8 @@ The model reads the words around digits and at signs. It scores whole candidate
 to ``LONGEST`` words by features of the span as one piece (how many digits, which separators,
 valid check digits, the word before), and dynamic programming picks the spans and their kinds
 together. It learns from a bounded sample of the texts, in which the patterns mark the spans;
-phone numbers are also shown without their country code, as people write them.
+phone numbers are also shown without their country code, and in groups of two digits, as
+people write them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-LONGEST = 4
+LONGEST = 10  # words: a card number of 19 digits in groups of two
 AROUND = 2
 LEARN_TEXTS = 400
 EPOCHS = 6
@@ -180,7 +181,7 @@ class SpanModel:
 
 
 def learn_model(texts: list[str]) -> SpanModel:
-    """A model of texts as the patterns mark them, and once more with phone numbers cut to their national part."""
+    """A model of texts as the patterns mark them, and twice more with phone numbers cut to their national part: as written, and in twos."""
     examples = []
     for text in texts:
         spans = pattern_spans(text)
@@ -188,7 +189,11 @@ def learn_model(texts: list[str]) -> SpanModel:
         for kind, a, b in spans:
             if kind == "phone" and " " in text[a:b]:
                 local = text[a:b].split(" ", 1)[1]
-                examples.append((text[max(0, a - 20) : a] + local, [("phone", a - max(0, a - 20), a - max(0, a - 20) + len(local))]))
+                digits = _digits(local)
+                digits = "0" * (len(digits) % 2) + digits
+                before = text[max(0, a - 20) : a]
+                for form in (local, " ".join(digits[i : i + 2] for i in range(0, len(digits), 2))):
+                    examples.append((before + form, [("phone", len(before), len(before) + len(form))]))
     model = SpanModel()
     model.learn(examples)
     return model

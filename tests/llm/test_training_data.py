@@ -209,6 +209,16 @@ def test_personal_data_spans(spark):
     assert set(found[1]["spans"].split(",")) >= {f"{k}:{a}:{b}" for k, a, b in pattern_spans(text)}
 
 
+def test_national_numbers_in_five_groups_are_found(spark):
+    # Made up for the test: no real person or number.
+    rng = random.Random(2)
+    learn = [f"ring +33 {rng.randrange(1, 6)} {rng.randrange(10, 99)} {rng.randrange(10, 99)} {rng.randrange(10, 99)} {rng.randrange(10, 99)} today" for _ in range(20)]
+    learn += [f"call +1 555 010 0{rng.randrange(100, 999)} now" for _ in range(20)] + [f"we sold {rng.randrange(100, 9999)} of them" for _ in range(40)]
+    rows = spark.createDataFrame([(1, "ring 01 23 45 67 89 today"), (2, "we sold 1234 of them")], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(rows, learn_model(learn)).collect()}
+    assert found == {1: "phone:5:19", 2: ""}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
