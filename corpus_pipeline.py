@@ -56,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    copies = mix_sources(docs, carry=(ROW,)).where("copies > 0").select(ROW, F.col("copies").alias("__copies"))
+    repeated = docs.join(materialize(copies), ROW).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return repeated.select(docs.columns)
 
 

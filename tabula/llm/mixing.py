@@ -42,7 +42,12 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), r
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, seed: int = 1, id_column: str = "doc_id"
+    docs: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    repeats: int = 3,
+    seed: int = 1,
+    id_column: str = "doc_id",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often the mix takes each document, as ``copies`` (0 to ``repeats``), with ``size`` in words,
     the source's ``source_size`` and ``target``, and ``taken``, the words of all copies.
@@ -50,11 +55,12 @@ def mix_sources(
     ``docs`` has the id column, ``text`` and ``source``; null texts have no words and are
     never taken. The order depends on ids, sources and ``seed`` only, so reruns agree. The
     finish time is taken at a document's middle, so a source misses its target by half a
-    document at most. Rows that repeat an id are queued each for itself.
+    document at most. Rows that repeat an id are queued each for itself; the columns named in
+    ``carry`` are returned too and can tell them apart.
     """
     size = word_count(F.col("text"))
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
-    rows = docs.select(F.col(id_column).alias("doc_id"), "source", key.alias("queue"), size.alias("size"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), "source", key.alias("queue"), size.alias("size"), *carry)
     queued = running_total(rows, "size", "queue", F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size"), name="handed")
     targets = source_targets(queued.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     targets = targets.withColumn("queue", key).drop("source")
@@ -74,7 +80,7 @@ def mix_sources(
     taken = taken.groupBy(F.col("queued_id").alias("row_id")).agg(F.count(F.lit(1)).cast("int").alias("copies"))
     copies = F.coalesce("copies", F.lit(0))
     return queued.join(taken, "row_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *carry
     )
 
 

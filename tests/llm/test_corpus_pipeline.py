@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
-    """The texts by name, and what each stage before packing leaves of them."""
+    """What each stage leaves: names of texts, and at last the ids of packed pieces."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
     text = {name: " ".join(rng.choices(words, k=60)) for name in [*range(30), "twice", "clean", "nameless"]}
@@ -25,6 +25,7 @@ def stages(spark, tmp_path_factory):
     for stage, step in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.materialize(step(spark, docs, folder))
         left[stage] = [names[r["text"]] for r in docs.collect()]
+    left["pack"] = [r["doc_id"] for r in corpus_pipeline.pack(spark, docs, folder).collect()]
     return left
 
 
@@ -32,3 +33,8 @@ def test_decisions_affect_only_their_own_row(stages):
     assert stages["quality"].count("twice") == 2 and "clean" in stages["quality"] and "junk" not in stages["quality"]
     for stage in ("exact_duplicates", "near_duplicates"):
         assert sorted(map(str, stages[stage])) == sorted(map(str, [*range(30), "twice", "clean", "nameless"]))
+
+
+def test_documents_without_an_id_reach_the_sequences(stages):
+    assert "nameless" in stages["mix"] and None in stages["pack"]
+    assert len(stages["pack"]) == len(stages["mix"])
