@@ -11,18 +11,20 @@ people write them.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 10  # words: a card number of 19 digits in groups of two
 AROUND = 2
 LEARN_TEXTS = 400
+LEARN_EACH = 50  # further texts with spans of each kind
 EPOCHS = 6
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -239,8 +241,29 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(find, schema)
 
 
+def sample_lines(docs: DataFrame) -> list[str]:
+    """Lines to learn from, drawn by hash from all that have digits or an at sign: ``LEARN_TEXTS`` of any sort and ``LEARN_EACH``
+    with spans of each kind. The order of rows doesn't matter."""
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(r"line rlike '[0-9]{3}|@' and length(line) < 2000")
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: dict[str, list[tuple[int, str]]] = {}
+        for batch in batches:
+            for place, line in zip(batch["place"].to_pylist(), batch["line"].to_pylist()):
+                for kind in {"", *(kind for kind, _, _ in pattern_spans(line))}:
+                    drawn.setdefault(kind, []).append((place, line))
+            drawn = {kind: heapq.nsmallest(LEARN_EACH if kind else LEARN_TEXTS, rows) for kind, rows in drawn.items()}
+        for kind, rows in drawn.items():
+            places, texts = zip(*rows)
+            yield pa.RecordBatch.from_pydict({"kind": [kind] * len(rows), "place": pa.array(places, pa.int64()), "line": texts})
+
+    drawn = lines.select(F.xxhash64("doc_id", "line").alias("place"), "line").mapInArrow(draw, "kind string, place long, line string")
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("place", "line"))
+    drawn = drawn.withColumn("rank", rank).where(f"rank <= if(kind = '', {LEARN_TEXTS}, {LEARN_EACH})")
+    return [row["line"] for row in drawn.select("place", "line").distinct().orderBy("place", "line").collect()]
+
+
 def find_personal_data_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """:func:`find_personal_data` over the documents table, with a model learned from a few of its texts."""
+    """:func:`find_personal_data` over the documents table, with a model learned from a sample of its lines."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(r"line rlike '[0-9]{3}|@' and length(line) < 2000")
-    return find_personal_data(docs, learn_model([row[0] for row in lines.limit(LEARN_TEXTS).collect()]))
+    return find_personal_data(docs, learn_model(sample_lines(docs)))

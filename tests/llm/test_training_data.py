@@ -16,7 +16,7 @@ from tabula.llm.language import learn_profiles, predict_language
 from tabula.llm.licences import evaluate, parse_expression, scan_text
 from tabula.llm.mixing import mix_sources, source_targets
 from tabula.llm.packing import pack_documents, pack_lengths
-from tabula.llm.personal_data import find_personal_data, learn_model, pattern_spans
+from tabula.llm.personal_data import find_personal_data, learn_model, pattern_spans, sample_lines
 from tabula.llm.placement import even_tree, place_documents, with_region
 from tabula.llm.quality import judge_quality
 from tabula.llm.shingle_join import near_duplicates
@@ -219,6 +219,13 @@ def test_national_numbers_in_five_groups_are_found(spark):
     assert found == {1: "phone:5:19", 2: ""}
 
 
+def test_lines_to_learn_from_do_not_depend_on_row_order(spark):
+    # Made up for the test: no real person or number.
+    rows = [(i, f"we sold {1000 + i} of them") for i in range(3000)] + [(5000 + i, f"call +1 555 010 {1000 + i} now") for i in range(10)]
+    first, last = (sample_lines(spark.createDataFrame(x, "doc_id long, text string")) for x in (rows, rows[::-1]))
+    assert first == last and len(first) <= 410 and sum("call" in line for line in first) == 10
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
