@@ -302,11 +302,22 @@ def near_duplicates(
     Returns ``doc_id``, ``n_shingles`` (size of the document's set) and ``component_id``
     (smallest id reachable through similar documents, its own included). Texts that are
     null or have no words have no n-grams and are similar to nothing. Rows without an id
-    are left out, and rows that repeat an id and its text count as one document. Columns
-    other than the two named are not read.
+    are left out, and rows that repeat an id and its text count as one document. An id with
+    several texts has a row for each. Columns other than the two named are not read.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    found = materialize(_shared_ngrams(rows.where("doc_id is not null"), width, percent))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _groups(rows, width, percent)
+    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    found = _groups(keyed.select(F.col("key").alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "key")
+    found = materialize(found.join(keyed.select("key", "doc_id").distinct(), "key"))
+    smallest = found.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component_id").select("doc_id", "n_shingles", F.col("smallest").alias("component_id"))
+
+
+def _groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` of ``doc_id`` and ``text``, where an id has only one text."""
+    found = materialize(_shared_ngrams(rows, width, percent))
     heads, segments = found.where("part = -1"), found.where("part >= 0").select("doc_id", "part", "grams")
     alike = heads.where("alike is not null").groupBy("n", "alike").agg(F.min("doc_id").alias("first"))
     alike = heads.select("doc_id", "n", "alike").join(alike, ["n", "alike"]).select("doc_id", "first")

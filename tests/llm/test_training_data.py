@@ -104,6 +104,16 @@ def test_long_lists_of_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert hubs[0].count()
 
 
+def test_near_duplicates_keep_texts_of_a_repeated_id_apart(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    one, other = rng.choices(words, k=60), rng.choices(words, k=80)
+    texts = [(5, one), (5, other), (5, other), (3, [*one, "end"]), (9, [*other, "end"])]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "a", None) for i, t in texts], SCHEMA)
+    found = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_duplicates(docs).collect())
+    assert found == [(3, 57, 3), (5, 56, 3), (5, 76, 5), (9, 77, 5)]
+
+
 def test_quality_keeps_what_resembles_trusted_text(spark, docs):
     junk = spark.createDataFrame([(90, "%%% $$$ @@@ ### " * 20, "en", "a", None)], SCHEMA)
     trusted = docs.where("doc_id < 28").select("doc_id")
