@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PROFILE = 300
-LEARN_DOCS = 50_000
+LEARN_DOCS = 50_000  # of each language
 UNKNOWN = "und"
 
 
@@ -42,9 +42,10 @@ def _top(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def learn_profiles(docs: DataFrame, most: int = LEARN_DOCS) -> dict[str, list[int]]:
-    """Profiles of every ``lang`` in a table with ``text`` and ``lang``, from a sample of about ``most`` labelled documents."""
+    """Profiles of every ``lang`` in a table with ``text`` and ``lang``, from all its documents or a sample of about ``most``."""
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
-    docs = docs.sample(min(1.0, most / max(docs.count(), 1)), seed=5)
+    shares = {row["lang"]: min(1.0, most / row["count"]) for row in docs.groupBy("lang").count().collect()}
+    docs = docs.sampleBy("lang", shares, seed=5)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

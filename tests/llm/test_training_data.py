@@ -150,6 +150,12 @@ def test_language_profiles(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_rare_languages_have_profiles(spark):
+    rows = [("the house and the garden", "en")] * 2000 + [("das haus und der garten", "de")] * 2
+    profiles = learn_profiles(spark.createDataFrame(rows, "text string, lang string"), most=20)
+    assert set(profiles) == {"en", "de"} and len(profiles["de"]) > 20
+
+
 def test_mixing_meets_targets_and_repeats_small_sources(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 500), (None, 500)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in source_targets(sources).collect()}
