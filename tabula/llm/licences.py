@@ -112,11 +112,15 @@ def scan_text(text: str | None) -> tuple:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, labels, base, scores = [], set(), set(), []
+    word = before = 0  # blanks before the last phrase, and where they were counted up to
     for end, phrase in _automaton().iter(line):
         if phrase == TAG:
             continue
         if phrase in BASE:
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            blank = end - len(phrase) - 1
+            word += line.count(" ", before, blank) if blank >= before else -line.count(" ", blank, before)
+            before = blank
+            starts.append(word)
             base.add(BASE[phrase])
         labels.add(label := BASE.get(phrase) or MORE[phrase])
         scores.append(FREEDOM[label])

@@ -28,7 +28,7 @@ from tabula.llm.batches import mix, slices, utf8, word_hashes, words
 from tabula.session import materialize
 
 ORDER = 5
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 BATCH_ROWS = 1 << 16
 CONTEXT = 8  # added to the length tag of a key that stands for a context
 NEW_WORDS = 0.75  # a word seen n times has had about n ** NEW_WORDS different words after it
@@ -320,9 +320,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
     )
     model = materialize(kneser_ney(materialize(counts)))
     answers = blocks.select("block", "words").mapInArrow(_wanted, "block string, gram long").join(model, "gram")
-    neighbours = (
+    # As many ranges as shuffle partitions: a block sends as many rows as any shuffle cuts a task's output into.
+    ranges = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    neighbours = materialize(
         blocks.groupBy("block").cogroup(learn.groupBy("block"))
-        .applyInArrow(_count_neighbours(max(blocks.count(), 1)), "block string, part int, keys binary, times binary, trusted binary")
+        .applyInArrow(_count_neighbours(ranges), "block string, part int, keys binary, times binary, trusted binary")
         .groupBy("part").applyInArrow(_add_up, "block string, part int, trusted binary, times binary")
     )
     answers = answers.unionByName(neighbours, allowMissingColumns=True)
