@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Tables written by :func:`materialize_observed`, per Spark application, so that a
 # caller can release them once the results that read them have been consumed.
@@ -57,6 +60,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside delete their shuffle files when they end, not when the driver collects garbage.
+
+    What such a job wrote as a table doesn't need them any more; otherwise every round of a
+    long computation would keep its shuffles on the executors' disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_CONF) if before is None else spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
@@ -76,13 +94,11 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tabula-{uuid.uuid4().hex}"
     _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
-    if metrics:
-        observation = Observation(f"tabula-{uuid.uuid4().hex}")
-        df.observe(observation, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
-        values = observation.get
-    else:
-        df.write.parquet(path)
-        values = {}
+    observation = Observation(f"tabula-{uuid.uuid4().hex}") if metrics else None
+    observed = df.observe(observation, *[m.alias(k) for k, m in metrics.items()]) if metrics else df
+    with _shuffles_deleted(spark):
+        observed.write.parquet(path)
+    values = observation.get if metrics else {}
     return spark.read.schema(df.schema).parquet(path), values
 
 

@@ -45,6 +45,9 @@ SCHEMAS: dict[str, str] = {
     "bicycle": "model string, gear_count int, price decimal(10,2)",
 }
 
+# Columns of the files read so far, per application and path: a table's files are looked into once.
+_COLUMNS: dict[tuple[str, str], frozenset[str]] = {}
+
 Source = Union[str, Mapping[str, DataFrame]]
 
 
@@ -56,7 +59,10 @@ def schema_of(name: str) -> StructType:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema; a column that the files lack is an error."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    missing = set(schema_of(name).names) - set(spark.read.parquet(path).columns)
+    known = spark.sparkContext.applicationId, path
+    if not _COLUMNS.get(known, frozenset()) >= set(schema_of(name).names):
+        _COLUMNS[known] = frozenset(spark.read.parquet(path).columns)
+    missing = set(schema_of(name).names) - _COLUMNS[known]
     if missing:
         raise ValueError(f"table {name} has no column {', '.join(sorted(missing))}: {path}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
