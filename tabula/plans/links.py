@@ -1,4 +1,4 @@
-"""Links between the tables: which rows name nothing, and which are never named."""
+"""Links between the tables: which rows name nothing, which are never named, and which names were mistyped."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.session import ensure_checkpoint_dir
+from tabula.session import ensure_checkpoint_dir, materialize
 from tabula.sources import Source, open_tables
 
 # Every link of the tables, child to parent.
@@ -71,3 +71,44 @@ def link_audit(spark: SparkSession, source: Source, quarantine: str | None = Non
         counts = _counts(spark, source, link)
         result = counts if result is None else result.unionAll(counts)
     return result
+
+
+# Links between names that people type, where case and outer spaces go wrong.
+NAME_LINKS = ("results.car", "cars.class", "car.model", "motorcycle.model", "bicycle.model")
+
+
+def meant_values(spark: SparkSession, source: Source, link: str) -> DataFrame:
+    """``(child, value, row_count, meant)`` for every child value that names no parent exactly.
+
+    ``meant`` is the one parent value that differs from it only by case and outer spaces,
+    NULL if there is none or more than one. Both sides are distinct values by then.
+    """
+    tables = open_tables(spark, source)
+    (child, column), (parent, key) = link.split("."), LINKS[link].split(".")
+    parents = tables[parent].select(F.col(key).alias("known")).where("known is not null").distinct()
+    alike = parents.groupBy(F.lower(F.trim("known")).alias("plain")).agg(F.min("known").alias("low"), F.max("known").alias("high"))
+    values = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+    odd = values.join(parents, F.col("value") == F.col("known"), "left_anti")
+    return odd.join(alike, F.lower(F.trim("value")) == F.col("plain"), "left").select(
+        F.lit(link).alias("child"), "value", "row_count", F.when(F.col("low") == F.col("high"), F.col("low")).alias("meant")
+    )
+
+
+def mended_links(spark: SparkSession, source: Source, mended: str | None = None) -> DataFrame:
+    """:func:`meant_values` of all :data:`NAME_LINKS`, and a copy of each child table with the meant names.
+
+    The copies are written to ``<mended>/<child table>``, by default in a new folder under
+    ``spark.checkpoint.dir``. They hold every row, repeats included, and differ only where one
+    parent is meant.
+    """
+    folder = (mended or f"{ensure_checkpoint_dir(spark).rstrip('/')}/mended-{uuid.uuid4().hex}").rstrip("/")
+    tables, result = open_tables(spark, source), None
+    for link in NAME_LINKS:
+        child, column = link.split(".")
+        found = materialize(meant_values(spark, tables, link))
+        changes = found.where("meant is not null").select(F.col("value").alias("wrong"), "meant")
+        rows = tables[child]
+        names = [F.coalesce("meant", column).alias(column) if x == column else F.col(x) for x in rows.columns]
+        rows.join(changes, F.col(column) == F.col("wrong"), "left").select(*names).write.mode("overwrite").parquet(f"{folder}/{child}")
+        result = found if result is None else result.unionAll(found)
+    return result

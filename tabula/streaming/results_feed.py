@@ -75,5 +75,7 @@ def race_results_feed(spark: SparkSession, folder: str, feed_folder: str | None
     with it, only what has arrived since the last call is read.
     """
     feed_folder = feed_folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/results-{uuid.uuid4().hex}"
-    start_results_feed(spark, f"{folder.rstrip('/')}/results.parquet", read_table(spark, folder, "cars"), feed_folder).awaitTermination()
+    # As a pattern, the table may be one file as well as a folder of files.
+    path = folder.rstrip("/") + "/{results.parquet}"
+    start_results_feed(spark, path, read_table(spark, folder, "cars"), feed_folder).awaitTermination()
     return race_board(*(stored_results(spark, feed_folder, table) for table in (ACCEPTED, REJECTED)))

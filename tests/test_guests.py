@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 from tabula.operators.grouping import linked_groups
 from tabula.plans.guests import guest_trips, merged_guests
-from tabula.plans.links import LINKS, link_audit
+from tabula.plans.links import LINKS, link_audit, mended_links
+from tabula.plans.reach import guests_between, hotel_reach
 from tabula.sources import SCHEMAS, schema_of
 
 DAY = datetime.date(2024, 2, 20)
@@ -101,3 +102,41 @@ def test_every_link_is_counted_and_unmatched_rows_are_set_aside(spark, tmp_path)
     aside = spark.read.parquet(f"{tmp_path}/results.car")
     assert sorted(r["car"] for r in aside.collect()) == ["A", "a "] and aside.columns == ["car", "race", "position"]
     assert spark.read.parquet(f"{tmp_path}/cars.class").count() == 2
+
+
+def test_mistyped_names_are_mended_where_one_parent_is_meant(spark, tmp_path):
+    rows = {name: [] for name in SCHEMAS}
+    rows["classes"] = [("GT", None), ("Élan", None), ("Sport", None), ("SPORT", None)]
+    rows["cars"] = [("a", "GT"), ("b", " gt"), ("c", "ÉLAN "), ("d", "sport"), ("e", None), ("f", "elan"), ("b", " gt")]
+    source = {name: spark.createDataFrame(some, schema_of(name)) for name, some in rows.items()}
+    got = {tuple(r) for r in mended_links(spark, source, str(tmp_path)).collect()}
+    assert got == {("cars.class", " gt", 2, "GT"), ("cars.class", "ÉLAN ", 1, "Élan"), ("cars.class", "sport", 1, None), ("cars.class", "elan", 1, None)}
+    copy = Counter(tuple(r) for r in spark.read.parquet(f"{tmp_path}/cars").collect())
+    assert copy == Counter([("a", "GT"), ("b", "GT"), ("c", "Élan"), ("d", "sport"), ("e", None), ("f", "elan"), ("b", "GT")])
+    assert spark.read.parquet(f"{tmp_path}/bicycle").count() == 0
+
+
+def test_reach_from_monthly_sketches(spark, tmp_path):
+    rng = random.Random(6)
+    rooms = [(1, 1, None), (2, 2, None), (3, 77, None), (4, None, None)]
+    bookings = [(i, rng.choice([None, 9_999, *range(3_000)]), rng.choice([None, 1, 1, 1, 2, 3, 4]), datetime.date(2023, 1, 1) + datetime.timedelta(rng.randint(0, 700)), None) for i in range(30_000)]
+    bookings += [(0, 5, 2, datetime.date(2025, 6, 30), None)]
+    source = {
+        "booking": spark.createDataFrame(bookings, SCHEMAS["booking"]),
+        "guest": spark.createDataFrame([(i, "x", None, None) for i in range(3_000)], SCHEMAS["guest"]),
+        "room": spark.createDataFrame(rooms, SCHEMAS["room"]),
+        "hotel": spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], SCHEMAS["hotel"]),
+    }
+    months = defaultdict(set)
+    for _, guest, room, day, _ in bookings:
+        if guest is not None and guest < 3_000 and room in (1, 2):
+            months[room, day.year * 12 + day.month - 1].add(guest)
+    got = {(r["id_hotel"], r["month"].year * 12 + r["month"].month - 1): r for r in hotel_reach(spark, source, f"{tmp_path}/reach").collect()}
+    assert set(got) == set(months)
+    for (hotel, month), guests in months.items():
+        year = set().union(*(months.get((hotel, m), ()) for m in range(month - 11, month + 1)))
+        for found, exact in ((got[hotel, month]["month_guests"], len(guests)), (got[hotel, month]["year_guests"], len(year))):
+            assert abs(found - exact) <= max(1, 0.05 * exact)
+    between = guests_between(spark.read.parquet(f"{tmp_path}/reach"), datetime.date(2023, 3, 9), datetime.date(2023, 5, 2))
+    exact = {h: len(set().union(*(months[h, 2023 * 12 + m] for m in (2, 3, 4)))) for h in (1, 2)}
+    assert {r["id_hotel"]: abs(r["guests"] - exact[r["id_hotel"]]) <= 0.05 * exact[r["id_hotel"]] for r in between.collect()} == {1: True, 2: True}
