@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -102,16 +102,23 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return spark.read.schema(df.schema).parquet(path), values
 
 
-def release_round_tables(spark: SparkSession) -> int:
-    """Delete the round tables this application has written; returns how many.
+def round_tables(spark: SparkSession) -> list[str]:
+    """The round tables that this application has written and not deleted."""
+    return list(_WRITTEN.get(spark.sparkContext.applicationId, ()))
+
+
+def release_round_tables(spark: SparkSession, paths: Iterable[str] | None = None) -> int:
+    """Delete the round tables this application has written, or those of ``paths`` among them; returns how many.
 
     Call it only after every DataFrame returned by the iterative operators has been
     consumed: those DataFrames read the tables lazily.
     """
-    paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    written = round_tables(spark)
+    chosen = written if paths is None else [p for p in written if p in set(paths)]
+    _WRITTEN[spark.sparkContext.applicationId] = [p for p in written if p not in set(chosen)]
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for p in paths:
+    for p in chosen:
         path = jvm.org.apache.hadoop.fs.Path(p)
         path.getFileSystem(conf).delete(path, True)
-    return len(paths)
+    return len(chosen)
