@@ -67,6 +67,7 @@ def mix_sources(
     queued = queued.join(targets, "queue")
 
     middle = F.col("turn") * F.col("source_size") + F.col("handed") - F.col("size") / 2
+    # At time 1 every source has reached its target, give or take half a document. What finishes long after is past the budget.
     copies = (
         queued.where("size > 0 and target > 0")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))

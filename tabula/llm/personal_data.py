@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 10  # words: a card number of 19 digits in groups of two
 AROUND = 2
+LINE_CHARS = 1999
 LEARN_TEXTS = 400
 LEARN_EACH = 50  # further texts with spans of each kind
 EPOCHS = 6
@@ -210,6 +211,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     list, and ``spans``, the list with what the model adds where no pattern span lies.
 
     A span is ``kind:start:end`` in code points. A null text is empty. Only id and text are read.
+    The model adds no span of more than 80 characters and doesn't look at words of more than 200.
     """
     counts = [f"n_{kind}" for kind in KINDS]
 
@@ -243,8 +245,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def sample_lines(docs: DataFrame) -> list[str]:
     """Lines to learn from, drawn by hash from all that have digits or an at sign: ``LEARN_TEXTS`` of any sort and ``LEARN_EACH``
-    with spans of each kind. The order of rows doesn't matter."""
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(r"line rlike '[0-9]{3}|@' and length(line) < 2000")
+    with spans of each kind. Longer lines are drawn in stretches of ``LINE_CHARS``. The order of rows doesn't matter."""
+    stretches = F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{LINE_CHARS}}}"), F.lit(0))
+    lines = docs.select("doc_id", F.explode(stretches).alias("line")).where("line rlike '[0-9]{3}|@'")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[str, list[tuple[int, str]]] = {}
