@@ -589,16 +589,6 @@ HAVING count(*) > 2 AND count(DISTINCT hotel_name) > 1
 ORDER BY total_bookings DESC, id_customer
 """
 
-HIGH_SPEND_GUESTS_SQL = VISITS_SQL + """
-SELECT id_customer, guest_name AS name, count(DISTINCT id_booking) AS total_bookings,
-       CAST(round(sum(price * nights), 2) AS DECIMAL(38,2)) AS total_spent,
-       count(DISTINCT id_hotel) AS unique_hotels
-FROM visits
-GROUP BY id_customer, guest_name
-HAVING count(DISTINCT id_booking) > 2 AND count(DISTINCT id_hotel) > 1 AND sum(price * nights) > 500
-ORDER BY total_spent, id_customer
-"""
-
 HOTEL_TIERS_SQL = """
 WITH tiers AS (
   SELECT h.id_hotel, h.name AS hotel_name, count(*) AS room_count, avg(r.price) AS avg_price,

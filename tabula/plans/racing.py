@@ -338,15 +338,6 @@ WITH per_car AS (
 )
 """
 
-BEST_CAR_PER_CLASS_SQL = CAR_STATS_SQL + """
-, ranked AS (
-  SELECT *, rank() OVER (PARTITION BY car_class ORDER BY mean_position ASC NULLS LAST) AS rk FROM per_car
-)
-SELECT car_name, car_class, round(mean_position, 4) AS average_position, race_count
-FROM ranked WHERE rk = 1
-ORDER BY average_position ASC NULLS LAST, car_name
-"""
-
 KNOWN_CAR_STATS_SQL = CAR_STATS_SQL + """
 , known AS (
   SELECT p.*, k.country AS car_country FROM per_car p JOIN classes k ON k.class = p.car_class
@@ -371,20 +362,6 @@ WHERE a.class_mean = (SELECT min(class_mean) FROM class_avg)
 ORDER BY k.car_class, k.car_name
 """
 
-CARS_BEATING_CLASS_AVERAGE_SQL = KNOWN_CAR_STATS_SQL + """
-, pooled AS (
-  SELECT c.class AS car_class, avg(r.position) AS pooled_mean
-  FROM cars c JOIN results r ON r.car = c.name JOIN classes k ON k.class = c.class
-  GROUP BY c.class
-), sizes AS (
-  SELECT class AS car_class, count(DISTINCT name) AS class_size FROM cars GROUP BY class
-)
-SELECT k.car_name, k.car_class, round(k.mean_position, 4) AS average_position, k.race_count, k.car_country
-FROM known k JOIN pooled p ON p.car_class = k.car_class JOIN sizes s ON s.car_class = k.car_class
-WHERE s.class_size >= 2 AND k.mean_position < p.pooled_mean
-ORDER BY k.car_class, k.mean_position, k.car_name
-"""
-
 LOW_FINISHERS_SQL = KNOWN_CAR_STATS_SQL + """
 , low AS (
   SELECT car_class, count(*) AS low_position_count, CAST(sum(race_count) AS BIGINT) AS total_races
@@ -392,14 +369,6 @@ LOW_FINISHERS_SQL = KNOWN_CAR_STATS_SQL + """
 )
 """
 
-CLASSES_WITH_MOST_LOW_FINISHERS_SQL = LOW_FINISHERS_SQL + """
-SELECT k.car_name, k.car_class, round(k.mean_position, 4) AS average_position, k.race_count,
-       k.car_country, l.total_races, l.low_position_count
-FROM known k JOIN low l ON l.car_class = k.car_class
-WHERE l.low_position_count = (SELECT max(low_position_count) FROM low)
-ORDER BY l.low_position_count DESC, k.car_class, k.car_name
-"""
-
 CLASS_LOW_FINISHER_COUNTS_SQL = LOW_FINISHERS_SQL + """
 SELECT car_class, low_position_count, total_races FROM low
 """

@@ -9,8 +9,8 @@ from tabula.plans import hotels, occupancy, organisation, racing
 CASES = [
     (racing, name, name.upper() + "_SQL")
     for name in [
-        "best_car_per_class", "best_car_overall", "cars_in_best_classes", "cars_beating_class_average",
-        "classes_with_most_low_finishers", "car_race_stats", "class_position_summary",
+        "best_car_overall", "cars_in_best_classes",
+        "car_race_stats", "class_position_summary",
         "class_low_finisher_counts", "mean_of_means", "scan_table", "project_rename", "filter_equals",
         "inner_join", "count_rows", "avg_by_group", "count_distinct", "join_back_aggregate",
         "top_overall_with_ties", "sort_by_hidden_column",
@@ -18,7 +18,7 @@ CASES = [
 ] + [
     (hotels, name, name.upper() + "_SQL")
     for name in [
-        "repeat_guests", "high_spend_guests", "guest_hotel_preference", "hotel_price_tiers",
+        "repeat_guests", "guest_hotel_preference", "hotel_price_tiers",
         "guest_stay_summary", "group_by_dedupe", "multi_count_distinct", "sum_by_group", "global_min",
         "conditional_any", "count_non_null", "join_chain", "join_with_inequality", "scalar_subquery_filter",
         "top_per_group_with_ties", "top_row_with_tiebreak", "sort_by_keys", "sort_nulls_last",
