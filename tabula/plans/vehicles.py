@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.functions import typed_null
+from tabula.operators.fronts import unbeaten
 from tabula.sources import Source, open_tables
 
 CAR_BOUNDS = {"hp_over": 150, "capacity_under": 3.0, "price_under": 35000}
@@ -91,6 +92,40 @@ def vehicle_catalog(
     )
 
 
+def unbeaten_vehicles(spark: SparkSession, source: Source) -> DataFrame:
+    """Offers worth a look whatever the budget: none of their kind is as good in every figure and better in one.
+
+    Cars and motorcycles compare by power (more is better), engine capacity and price (less is
+    better), bicycles by gears and price. Offers that lack a compared figure or name no vehicle
+    are left out and beat nothing. Equal figures don't beat each other; an offer entered twice
+    is listed once.
+    """
+    t = open_tables(spark, source)
+    figures = {"Car": ("car", "horsepower"), "Motorcycle": ("motorcycle", "horsepower"), "Bicycle": ("bicycle", "gear_count")}
+    offers = None
+    for kind, (table, strength) in figures.items():
+        capacity = F.col("engine_capacity") if strength == "horsepower" else F.lit(0).cast("decimal(4,2)")
+        some = t[table].select(F.lit(kind).alias("type"), "model", F.col(strength).alias("strength"), capacity.alias("capacity"), "price")
+        offers = some if offers is None else offers.unionByName(some)
+    listed = t["vehicle"].select("maker", "model")
+    offers = offers.dropna().join(listed, "model")
+    front = unbeaten(offers, "type", "strength", "capacity", "price")
+    powered = F.col("type") != "Bicycle"
+    return (
+        offers.join(front, ["type", "strength", "capacity", "price"])
+        .select(
+            "type",
+            "maker",
+            "model",
+            F.when(powered, F.col("strength")).alias("horsepower"),
+            F.when(powered, F.col("capacity")).alias("engine_capacity"),
+            F.when(~powered, F.col("strength")).alias("gear_count"),
+            "price",
+        )
+        .distinct()
+    )
+
+
 # --------------------------------------------------------------------------- DuckDB statements of the same results
 
 VEHICLE_CATALOG_SQL = """
@@ -107,3 +142,24 @@ FROM (
 ) a JOIN vehicle v ON v.model = a.model
 ORDER BY a.horsepower DESC NULLS LAST, a.model, a.type
 """
+
+UNBEATEN_VEHICLES_SQL = """
+WITH offers AS (
+  SELECT 'Car' AS type, model, horsepower, engine_capacity, CAST(NULL AS INTEGER) AS gear_count, price FROM car
+  WHERE horsepower IS NOT NULL AND engine_capacity IS NOT NULL AND price IS NOT NULL
+  UNION SELECT 'Motorcycle', model, horsepower, engine_capacity, NULL, price FROM motorcycle
+  WHERE horsepower IS NOT NULL AND engine_capacity IS NOT NULL AND price IS NOT NULL
+  UNION SELECT 'Bicycle', model, NULL, NULL, gear_count, price FROM bicycle
+  WHERE gear_count IS NOT NULL AND price IS NOT NULL
+), listed AS (
+  SELECT offers.type, maker, model, horsepower, engine_capacity, gear_count, price,
+         coalesce(horsepower, gear_count) AS strength, coalesce(engine_capacity, 0) AS capacity
+  FROM offers JOIN vehicle v USING (model)
+)
+SELECT DISTINCT type, maker, model, horsepower, engine_capacity, gear_count, price FROM listed a
+WHERE NOT EXISTS (
+  SELECT 1 FROM listed b
+  WHERE b.type = a.type AND b.strength >= a.strength AND b.capacity <= a.capacity AND b.price <= a.price
+    AND (b.strength > a.strength OR b.capacity < a.capacity OR b.price < a.price)
+)
+"""
