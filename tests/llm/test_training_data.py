@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabula.llm import shingle_join
-from tabula.llm.embedding_dedup import embedding_duplicates
+from tabula.llm import embedding_dedup, shingle_join
 from tabula.llm.exact_dedup import QuotientFilter, exact_duplicates
 from tabula.llm.language import learn_profiles, predict_language
 from tabula.llm.licences import evaluate, parse_expression, scan_text
@@ -242,16 +241,54 @@ def test_lines_to_learn_from_do_not_depend_on_row_order(spark):
     assert first == last and len(first) <= 410 and sum("call" in line for line in first) == 10
 
 
-def test_embedding_links_match_all_pairs(spark):
+def expected_groups(ids, links):
+    """Smallest id reachable from each row by links."""
+    first = np.array(ids)
+    while True:
+        reached = np.where(links, first[None, :], first[:, None]).min(axis=1)
+        if (reached == first).all():
+            return first.tolist()
+        first = reached
+
+
+def test_embedding_links_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 2048)  # 32 vectors: many cells and tiles
     rng = np.random.default_rng(5)
-    centres = rng.normal(size=(6, 8))
-    vectors = [centres[i % 6] + rng.normal(scale=0.12, size=8) for i in range(90)]
-    vectors += [vectors[0], vectors[0] * 4]
+    centres = rng.normal(size=(40, 8))
+    vectors = [centres[i % 40] + rng.normal(scale=0.12, size=8) for i in range(900)]
+    vectors += [centres[0] + rng.normal(scale=0.05, size=8) for i in range(200)]
+    vectors += [vectors[0], vectors[0] * 4, vectors[1] * -1]
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [], [1.0, 2.0]]
-    rows = [(i, None if v is None else [x if x is None else float(x) for x in v]) for i, v in enumerate([*vectors, *odd])]
-    found = {r["vec_id"]: r for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    rows = [(i, None if v is None else [x if x is None else float(x) for x in v], "x") for i, v in enumerate([*vectors, *odd])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, key string")
+    found = {r["vec_id"]: r for r in embedding_dedup.embedding_duplicates(table).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.95
     np.fill_diagonal(links, False)
-    assert [found[i]["n_links"] for i in range(len(vectors))] == links.sum(1).tolist()
+    ids = range(len(vectors))
+    assert [found[i]["n_links"] for i in ids] == links.sum(1).tolist()
+    assert [found[i]["component_id"] for i in ids] == expected_groups(ids, links)
+    assert all(found[i]["kept"] == (found[i]["component_id"] == i) for i in ids)
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(len(vectors), len(rows)))
+
+
+def test_far_cells_are_not_compared():
+    rng = np.random.default_rng(6)
+    groups = rng.normal(size=(50, 32))
+    x = embedding_dedup._unit(np.repeat(groups, 40, axis=0) + rng.normal(scale=0.1, size=(2000, 32)))
+    centres = embedding_dedup._centres(x, 50)
+    cosines = x @ centres.T
+    own, angle = cosines.argmax(axis=1), embedding_dedup._angles(cosines.max(axis=1))
+    near = embedding_dedup._near_cells(centres, {int(u): angle[own == u].max() for u in set(own.tolist())}, 0.95)
+    compared = {(u, v) for u, cells in near for v in cells}
+    i, j = np.nonzero(x @ x.T >= 0.95)
+    assert all((min(a, b), max(a, b)) in compared for a, b in zip(own[i].tolist(), own[j].tolist()))
+    size = np.bincount(own)
+    assert sum(size[u] * size[v] for u, v in compared) < 0.5 * len(x) ** 2 / 2
+
+
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(7, [1.0, 0.0]), (7, [0.0, 1.0]), (3, [0.0, 2.0]), (9, [0.0, 3.0])]
+    found = embedding_dedup.embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in found) == [(3, 2, 3, True), (7, 0, 7, True), (7, 2, 3, False), (9, 2, 3, False)]
+    assert embedding_dedup.embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
