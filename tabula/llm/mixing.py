@@ -54,8 +54,9 @@ def mix_sources(
 
     ``docs`` has the id column, ``text`` and ``source``; null texts have no words and are
     never taken. The order depends on ids, sources and ``seed`` only, so reruns agree. The
-    finish time is taken at a document's middle, so a source misses its target by half a
-    document at most. Rows that repeat an id are queued each for itself; the columns named in
+    finish time is taken at a document's middle, so a source passes its target by half a
+    document at most. The mix ends where all sources together reach the budget: a document so
+    long that it overshoots by much leaves less for the others. Rows that repeat an id are queued each for itself; the columns named in
     ``carry`` are returned too and can tell them apart.
     """
     size = word_count(F.col("text"))
