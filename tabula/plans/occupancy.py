@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabula.session import spread
 from tabula.sources import Source, open_tables
 
 
@@ -57,7 +58,7 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
 def hotel_monthly_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Per hotel and month with a sold night: nights sold, share of room nights occupied, and revenue.
 
-    A stay across months is split by night. A room night sold twice counts twice in
+    A stay across months is split between them. A room night sold twice counts twice in
     ``nights_booked`` and ``revenue`` but once in ``nights_occupied``, so ``occupancy``
     never exceeds 1. Nights without a price add nothing to the revenue, which is NULL if
     no night of the month has one.
@@ -65,16 +66,24 @@ def hotel_monthly_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     rooms = t["room"].join(t["hotel"].select("id_hotel"), "id_hotel").select("id_hotel", "id_room", "price")
     sizes = rooms.groupBy("id_hotel").agg(F.count(F.lit(1)).alias("room_count"))
-    nights = (
-        _with_nights(t["booking"])
-        .select("id_room", F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("night"))
-        .groupBy("id_room", "night")
-        .agg(F.count(F.lit(1)).alias("sold"))
-        .groupBy("id_room", F.trunc("night", "month").alias("month"))
-        .agg(F.sum("sold").alias("sold"), F.count(F.lit(1)).alias("occupied"))
+    stays = _with_nights(t["booking"]).select("id_room", "check_in_date", "check_out_date")
+    months = F.sequence(F.trunc("check_in_date", "month"), F.date_sub("check_out_date", 1), F.expr("interval 1 month"))
+    parts = stays.withColumn("month", F.explode(months)).select(
+        "id_room",
+        "month",
+        F.greatest("check_in_date", "month").alias("first"),
+        F.least("check_out_date", F.date_add(F.last_day("month"), 1)).alias("end"),
+    )
+    # Of a stay's nights, those after every earlier stay's last one are newly occupied.
+    earlier = Window.partitionBy("id_room", "month").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    nights = spread(parts, "id_room", "month").withColumn("taken", F.max("end").over(earlier)).select(
+        "id_room",
+        "month",
+        F.datediff("end", "first").alias("sold"),
+        F.greatest(F.datediff("end", F.greatest("first", "taken")), F.lit(0)).alias("occupied"),
     )
     return (
-        nights.join(rooms, "id_room")
+        spread(nights, "id_room").join(rooms, "id_room")
         .groupBy("id_hotel", "month")
         .agg(
             F.sum("sold").alias("nights_booked"),
