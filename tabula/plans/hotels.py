@@ -40,6 +40,7 @@ from tabula.functions import (
     typed_null,
 )
 from tabula.operators import rows_at_global_extreme, rows_at_group_extreme, top_row, with_row_numbers
+from tabula.session import spread
 from tabula.sources import Source, open_tables
 
 # --------------------------------------------------------------------------- building blocks
@@ -106,9 +107,9 @@ def guest_hotel_visits(booking: DataFrame, room: DataFrame, hotel: DataFrame) ->
     names work on these pairs instead of on every booking. The partial aggregate
     keeps a guest with a large share of all bookings from concentrating rows.
     """
+    visits = stays(booking, room, hotel).where(F.col("id_customer").isNotNull())
     return (
-        stays(booking, room, hotel)
-        .where(F.col("id_customer").isNotNull())
+        spread(visits.select("id_customer", "id_hotel", "hotel_name", "nights", "cost"), "id_customer", "id_hotel")
         .groupBy("id_customer", "id_hotel", "hotel_name")
         .agg(
             F.count(F.lit(1)).alias("visits"),
