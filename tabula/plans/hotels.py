@@ -311,9 +311,9 @@ def multi_count_distinct(spark: SparkSession, source: Source) -> DataFrame:
     in two phases, so no group's distinct values are ever held in one buffer.
     """
     t = open_tables(spark, source)
+    visits = stays(t["booking"], t["room"], t["hotel"]).where(F.col("id_customer").isNotNull())
     per_guest = (
-        stays(t["booking"], t["room"], t["hotel"])
-        .where(F.col("id_customer").isNotNull())
+        spread(visits.select("id_customer", "id_booking", "id_hotel", "hotel_name"), "id_customer", "id_hotel")
         .groupBy("id_customer")
         .agg(
             F.count_distinct("id_booking").alias("distinct_bookings"),
