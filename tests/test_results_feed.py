@@ -51,3 +51,14 @@ def test_board_of_a_table_folder(spark, tmp_path):
     board = race_results_feed(spark, str(tmp_path))
     assert board.dtypes == [("race", "string"), ("entries", "bigint"), ("finishers", "bigint"), ("winners", "string"), ("rejected", "bigint")]
     assert {tuple(r) for r in board.collect()} == expected_board(FIRST)
+
+
+def test_state_lies_on_disk(spark, tmp_path):
+    """The feed's state must not fill the executors' memory; the session's own setting stays as it was."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.createDataFrame([("a", "r1", 1)], "car string, race string, position int").write.parquet(f"{tmp_path}/results.parquet")
+    spark.createDataFrame([("a", None)], "name string, class string").write.parquet(f"{tmp_path}/cars.parquet")
+    assert race_results_feed(spark, str(tmp_path), f"{tmp_path}/feed").count() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "feed/_progress/offsets/0").read_text()
+    assert spark.conf.get(name) == before
