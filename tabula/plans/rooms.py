@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabula.session import spread
 from tabula.sources import Source, open_tables
 
 GIVEN = "id_booking long, booked_room long, given_room long"
@@ -103,6 +104,7 @@ def room_reassignment(spark: SparkSession, source: Source) -> DataFrame:
     group_key = F.struct(*group).alias("group")
     rooms = rooms.select("id_room", group_key)
     stays = t["booking"].where(F.col("check_out_date") > F.col("check_in_date")).join(rooms, "id_room")
+    stays = spread(stays.select("group", "id_room", "id_booking", "check_in_date", "check_out_date"), "group")
 
     earlier = Window.partitionBy("group", "id_room").orderBy("check_in_date", "id_booking").rowsBetween(Window.unboundedPreceding, -1)
     clash = F.coalesce(F.max("check_out_date").over(earlier) > F.col("check_in_date"), F.lit(False))
