@@ -4,7 +4,9 @@ The model is an interpolated n-gram model with modified Kneser-Ney smoothing ove
 of single words, from the blank before a word to the blank after it. All trusted documents
 are counted. Counts, context totals and lower orders are tables that Spark joins by n-gram.
 For scoring, documents are indexed in blocks: a block asks for the n-grams of its distinct
-words once, however often they occur in it, and the model's answers meet the block again.
+words once, however often they occur in it, and the model's answers meet the block again. Blocks
+are written once, in buckets, and read in place; what they ask and are told moves in rounds,
+so that the disk holds the shuffles of one round beside them.
 
 Well-spelt words can still stand in a senseless order. So words and pairs of neighbours are
 counted too, and a document is judged by how much likelier its words are on their own than
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.batches import mix, slices, utf8, word_hashes, words
-from tabula.session import materialize
+from tabula.session import materialize, materialize_buckets
 
 ORDER = 5
 BLOCK_BYTES = 6 << 20
 BATCH_ROWS = 1 << 16
+ROUNDS = 4  # word pairs are counted by ranges of keys, and blocks are judged, in so many rounds
 CONTEXT = 8  # added to the length tag of a key that stands for a context
 NEW_WORDS = 0.75  # a word seen n times has had about n ** NEW_WORDS different words after it
 _TAG = 56
@@ -65,7 +69,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting.clear()
         return pa.RecordBatch.from_pydict(
             {
-                "block": [uuid.uuid4().hex],
+                "block": [uuid.uuid4().int >> 65],
                 "ids": [np.concatenate(ids).tobytes()],
                 "langs": pa.array([sum(langs, [])], pa.list_(pa.string())),
                 "counts": [np.concatenate(counts).astype(np.int32).tobytes()],
@@ -98,9 +102,9 @@ class Spelling:
         self.eight = np.ndarray((len(text),), "<u8", np.frombuffer(text + bytes(8), np.uint8), strides=(1,))
         self.word = np.cumsum(blank[:-1]) - 1
 
-    def keys(self, k: int, context: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, k: int, context: bool = False, among: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
         """Places (bytes after the first one) that have a k-gram ending there, and its key, or its context's."""
-        at = np.flatnonzero(self.length >= k)
+        at = np.flatnonzero((self.length >= k) & among)
         width = k - context
         return at, (self.eight[at + 2 - k] & _MASKS[width]) | np.uint64((width + CONTEXT * context) << _TAG)
 
@@ -113,41 +117,54 @@ class Spelling:
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             return np.where(keys[at] == wanted, values[at], np.nan)
 
-        chance = np.full(len(self.length), 1 / 256)
-        for k in range(1, ORDER + 1):
-            at, own = self.keys(k)
-            seen, rest = find(own), find(self.keys(k, True)[1])
-            chance[at] = np.where(np.isnan(seen), np.where(np.isnan(rest), 1, rest) * chance[at], seen)
+        # From the longest n-gram down: most places know theirs, only the others need shorter ones.
+        chance, unknown = np.ones(len(self.length)), np.ones(len(self.length), bool)
+        for k in range(ORDER, 0, -1):
+            at, own = self.keys(k, among=unknown)
+            own = find(own)
+            seen = ~np.isnan(own)
+            chance[at[seen]] *= own[seen]
+            unknown[at[seen]] = False
+            at, rest = self.keys(k, True, unknown)
+            rest = find(rest)
+            chance[at] *= np.where(np.isnan(rest), 1, rest)
+        chance[unknown] /= 256
         return np.bincount(self.word, np.log(chance), len(self.ends))
 
 
 class Neighbours:
-    """A block's words and pairs of neighbouring words, with a key for each and one (the first) for all words together."""
+    """A block's words and pairs of neighbouring words, with a key for each and one (zero) for all words together."""
 
-    def __init__(self, spelling: Spelling, places: np.ndarray, counts: np.ndarray) -> None:
-        blanks = np.flatnonzero(spelling.data == 0x20)
-        hashes = word_hashes(spelling.data, blanks[:-1] + 1, blanks[1:])
-        self.places, self.n_words = places.astype(np.int64), len(hashes)
+    def __init__(self, packed: bytes, places: np.ndarray, counts: np.ndarray) -> None:
+        data = np.frombuffer(b" " + zstandard.ZstdDecompressor().decompress(packed) + b" ", np.uint8)
+        blanks = np.flatnonzero(data == 0x20)
+        hashes = word_hashes(data, blanks[:-1] + 1, blanks[1:])
+        self.places = places.astype(np.int64)
         self.doc = np.repeat(np.arange(len(counts)), counts)
         self.second = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1  # words that have one before them
-        pairs, self.pair = np.unique(self.places[self.second - 1] * self.n_words + self.places[self.second], return_inverse=True)
-        before, after = np.divmod(pairs, self.n_words)
-        keys = np.concatenate([np.zeros(1, np.uint64), hashes, mix(hashes[before] * np.uint64(3) + hashes[after])]) >> np.uint64(8)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-
-    def times(self, good: np.ndarray) -> np.ndarray:
-        """How often the chosen documents hold what each key stands for."""
+        self.words = hashes >> np.uint64(8)
+        self.pairs = mix((hashes * np.uint64(3))[self.places[self.second - 1]] + hashes[self.places[self.second]]) >> np.uint64(8)
+
+    def times(self, good: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys from ``low`` to below ``high``, and how often the chosen documents hold what each stands for."""
         use = good[self.doc]
-        words = np.bincount(self.places[use], minlength=self.n_words)
-        pairs = np.bincount(self.pair[use[self.second]], minlength=len(self.keys) - self.n_words - 1)
-        return np.concatenate([[use.sum()], words, pairs])[self.order].astype(np.uint64)
+        word, pair = ((x >= np.uint64(low)) & (x < np.uint64(high)) for x in (self.words, self.pairs))
+        pairs, place = np.unique(self.pairs[pair], return_inverse=True)
+        words = np.bincount(self.places[use], minlength=len(self.words))[word]
+        times = np.concatenate([words, np.bincount(place[use[self.second[pair]]], minlength=len(pairs))])
+        keys = np.concatenate([self.words[word], pairs])
+        if low == 0:
+            keys, times = np.append(keys, np.uint64(0)), np.append(times, use.sum())
+        order = np.argsort(keys)
+        return keys[order], times[order].astype(np.uint64)
 
     def disorder(self, total: np.ndarray, good: np.ndarray, spelt: np.ndarray) -> np.ndarray:
         """For each document, how many times likelier its words are on their own than after the word before, as a
-        geometric mean. ``total`` has the counts of all keys, ``spelt`` each word's log probability by its spelling."""
+        geometric mean. ``total`` has the counts of all sorted keys, ``spelt`` each word's log probability by its spelling."""
+        pairs, pair = np.unique(self.pairs, return_inverse=True)
         known = np.empty(len(total))
-        known[self.order] = total
+        known[np.argsort(np.concatenate([np.zeros(1, np.uint64), self.words, pairs]))] = total
+        n_words = len(self.words)
         own = good[self.doc]
 
         def others(seen: np.ndarray, doc: np.ndarray, item: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -156,8 +173,8 @@ class Neighbours:
             seen[own] -= times[place]
             return seen
 
-        words = others(known[1 : self.n_words + 1], self.doc, self.places, own)
-        pairs = others(known[self.n_words + 1 :], self.doc[self.second], self.pair, own[self.second])
+        words = others(known[1 : n_words + 1], self.doc, self.places, own)
+        pairs = others(known[n_words + 1 :], self.doc[self.second], pair, own[self.second])
         everything = known[0] - np.where(good, np.bincount(self.doc, minlength=len(good)), 0)[self.doc]
         new = np.maximum(everything, 1) ** NEW_WORDS
         alone = ((words + new * np.exp(spelt[self.places])) / (everything + new))[self.second]
@@ -234,21 +251,23 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(some)), "gram": some})
 
 
-def _count_neighbours(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Every block's keys in ``parts`` ranges, with their counts in its trusted documents; the first range also says which those are."""
+def _count_neighbours(first: int, end: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Every block's keys in the ranges from ``first`` to before ``end`` of ``parts``, with their counts in its trusted
+    documents; the very first range also says which those are."""
+    edges = [(k << _TAG) // parts for k in range(first, end + 1)]
 
     def count(blocks: pa.Table, trusted: pa.Table) -> pa.Table:
         rows = []
         for block in blocks.to_pylist():
             good = np.isin(np.frombuffer(block["ids"], np.int64), np.asarray(trusted["doc_id"]))
-            found = Neighbours(Spelling(block["words"]), _unpack(block["places"]), np.frombuffer(block["counts"], np.int32))
-            times = found.times(good)
-            edges = np.searchsorted(found.keys, np.array([(k << _TAG) // parts for k in range(1, parts)], np.uint64))
-            for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(times)])):
-                keys = np.diff(found.keys[a:b], prepend=np.uint64(0))
-                rows.append((block["block"], part, _pack(keys), _pack(times[a:b]), b"" if part else np.packbits(good).tobytes()))
+            found = Neighbours(block["words"], _unpack(block["places"]), np.frombuffer(block["counts"], np.int32))
+            keys, times = found.times(good, edges[0], edges[-1])
+            cuts = np.searchsorted(keys, np.array(edges, np.uint64))
+            for part, a, b in zip(range(first, end), cuts[:-1], cuts[1:]):
+                steps = np.diff(keys[a:b], prepend=np.uint64(0))
+                rows.append((block["block"], part, _pack(steps), _pack(times[a:b]), b"" if part else np.packbits(good).tobytes()))
         names = ("block", "part", "keys", "times", "trusted")
-        kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, kinds)], names)
 
     return count
@@ -282,7 +301,7 @@ def _score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             perplexity = np.exp(-sums[0] / sums[1])
         total = np.concatenate([_unpack(x, np.uint64) for x in neighbours["times"].to_pylist()])
         good = np.unpackbits(np.frombuffer(neighbours["trusted"][0].as_py(), np.uint8), count=len(counts)).astype(bool)
-        disorder = Neighbours(spelling, places, counts).disorder(total, good, per_word)
+        disorder = Neighbours(block["words"], places, counts).disorder(total, good, per_word)
         found.append((np.frombuffer(block["ids"], np.int64), perplexity, disorder))
         langs += block["langs"]
     ids, *marks = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
@@ -303,8 +322,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
     trusted = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    blocks = materialize(
-        rows.mapInArrow(_blocks, "block string, ids binary, langs array<string>, counts binary, places binary, words binary")
+    blocks = materialize_buckets(
+        rows.mapInArrow(_blocks, "block long, ids binary, langs array<string>, counts binary, places binary, words binary"), "block"
     )
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,25 +332,36 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
                 ids = np.frombuffer(ids, np.int64)
                 yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(ids)), "doc_id": ids})
 
-    learn = blocks.select("block", "ids").mapInArrow(members, "block string, doc_id long").join(trusted, "doc_id").select("block", "doc_id")
+    learn = blocks.select("block", "ids").mapInArrow(members, "block long, doc_id long").join(trusted, "doc_id").select("block", "doc_id")
+    learn = materialize(learn)
     counts = (
         blocks.groupBy("block").cogroup(learn.groupBy("block")).applyInArrow(_count_ngrams, "gram long, times long")
         .groupBy("gram").agg(F.sum("times").alias("times"))
     )
     model = materialize(kneser_ney(materialize(counts)))
-    answers = blocks.select("block", "words").mapInArrow(_wanted, "block string, gram long").join(model, "gram")
     # As many ranges as shuffle partitions: a block sends as many rows as any shuffle cuts a task's output into.
     ranges = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    neighbours = materialize(
-        blocks.groupBy("block").cogroup(learn.groupBy("block"))
-        .applyInArrow(_count_neighbours(ranges), "block string, part int, keys binary, times binary, trusted binary")
-        .groupBy("part").applyInArrow(_add_up, "block string, part int, trusted binary, times binary")
-    )
-    answers = answers.unionByName(neighbours, allowMissingColumns=True)
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, lang string, perplexity double, disorder double"
-    )
-    scored = materialize(scored)
+    rounds = min(ROUNDS, ranges)
+    edges = [ranges * k // rounds for k in range(rounds + 1)]
+    neighbours = reduce(DataFrame.union, [
+        materialize(
+            blocks.groupBy("block").cogroup(learn.groupBy("block"))
+            .applyInArrow(_count_neighbours(first, end, ranges), "block long, part int, keys binary, times binary, trusted binary")
+            .groupBy("part").applyInArrow(_add_up, "block long, part int, trusted binary, times binary")
+        )
+        for first, end in zip(edges[:-1], edges[1:])
+    ])
+
+    def score(some: Column) -> DataFrame:
+        chosen = blocks.where(some)
+        answers = chosen.select("block", "words").mapInArrow(_wanted, "block long, gram long").join(model, "gram")
+        answers = answers.unionByName(neighbours.where(some), allowMissingColumns=True)
+        return materialize(
+            chosen.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(_score, "doc_id long, lang string, perplexity double, disorder double")
+        )
+
+    scored = reduce(DataFrame.union, [score(F.pmod(F.xxhash64("block"), F.lit(rounds)) == k) for k in range(rounds)])
 
     def limits(own: str) -> list[Column]:
         return [(F.expr(f"percentile_approx({x}, {quantile}, 10000)") * margin).alias(f"{own}_{x}") for x in ("perplexity", "disorder")]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabula.llm import embedding_dedup, shingle_join
+from tabula.llm import embedding_dedup, quality, shingle_join
 from tabula.llm.exact_dedup import QuotientFilter, exact_duplicates
 from tabula.llm.language import learn_profiles, predict_language
 from tabula.llm.licences import evaluate, parse_expression, scan_text
@@ -20,6 +20,7 @@ from tabula.llm.placement import even_tree, place_documents, with_region
 from tabula.llm.quality import judge_quality
 from tabula.llm.shingle_join import near_duplicates
 from tabula.llm.tokens import WordEncoder
+from tabula.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -124,6 +125,20 @@ def test_quality_keeps_what_resembles_trusted_text(spark, docs):
     assert sorted(r["lang"] for r in repeated) == ["de", "en"]
 
 
+def test_quality_reads_its_blocks_of_documents_in_place(spark, docs, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(quality, "materialize", noted)
+    assert judge_quality(docs, docs.select("doc_id")).count() == docs.count()
+    assert any("places#" in plan for plan in plans)
+    shuffled = re.compile(r"Exchange[^\n]*\n([^\n]*(Filter|Project|ColumnarToRow)[^\n]*\n)*[^\n]*Scan[^\n]*places#")
+    assert not any(shuffled.search(plan) for plan in plans)
+
+
 def test_quality_rejects_words_in_senseless_order(spark):
     """Made-up text in which each word has three possible successors, and the same words shuffled."""
     rng = random.Random(8)
