room_reassignment: deal stays out by group of rooms once

Symptom: room_reassignment shuffled far more than it read, 496 MB written and 737 MB read for 5 million bookings.
Evidence: The plan dealt all stays out by group three times and read them five times, to tell busy periods with a clash from those without, and then dealt the clashing ones out again.
Fix: Stays go to their group once and take rooms by arrival there. A stay that never clashes finds its own room free, so it needs no step of its own. Rows pass as Arrow batches, which also keeps keys above 2^53 exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 556 s, shuffle 6.12 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.37 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5717 -> 2381 s, shuffle 37.05 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1018 -> 344 MB; with hot keys, at 1 GB of input CPU 1610 -> 641 s, shuffle 5.44 -> 1.55 GB, spill 0.52 -> 0.14 GB, read 0.67 -> 0.35 GB, longest task 149 -> 92 s, peak JVM execution memory of a task 1201 -> 906 MB.

@@ -9,8 +9,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.session import spread
@@ -62,15 +62,15 @@ class _Desk:
             heapq.heapify(self.longest)
 
 
-def _hand_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Busy periods one after the other: a row with the group's rooms, then its stays by arrival."""
+def _hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups one after the other: a row with the group's rooms, then its stays by arrival."""
     desk = _Desk([])
     for batch in batches:
         done: list[tuple] = []
-        for rooms, booking, booked, arrival, departure in zip(*(batch[c].tolist() for c in ("rooms", "id_booking", "id_room", "arrival", "departure"))):
+        for rooms, booking, booked, arrival, departure in zip(*(batch[c].to_pylist() for c in ("rooms", "id_booking", "id_room", "arrival", "departure"))):
             if rooms is not None:
                 done += desk.left_by(1 << 62)
-                desk = _Desk(list(rooms))
+                desk = _Desk(rooms)
             else:
                 done += desk.left_by(arrival)
                 done += desk.arrive(booking, booked, departure)
@@ -78,8 +78,9 @@ def _hand_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield _table(list(desk.left_by(1 << 62)))
 
 
-def _table(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["id_booking", "booked_room", "given_room"]).astype("Int64")
+def _table(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((), (), ())
+    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id_booking", "booked_room", "given_room"])
 
 
 def room_reassignment(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,11 +89,10 @@ def room_reassignment(spark: SparkSession, source: Source) -> DataFrame:
     A stay is a booking of a known room with at least one night. ``given_room`` is null for those
     turned away. A room without a hotel or price can only be swapped for itself.
 
-    A group's stays are split where all its rooms are empty. Most such periods have no clash and
-    keep their rooms without leaving the DataFrame. In the others, stays take rooms by arrival,
-    their own one if it is free, and when none is free, the stay that would leave last is
-    turned away, which keeps the greatest possible number. A task holds only the stays that are
-    in the house at a time.
+    A group's stays take rooms by arrival, their own one if it is free. When none is free, the stay
+    that would leave last is turned away, which keeps the greatest possible number. Stays that
+    never clash so keep their rooms. A task holds only the stays that are in the house at a time,
+    and every stay is dealt out by group only once.
     """
     t = open_tables(spark, source)
     sole = F.when(F.col("id_hotel").isNull() | F.col("price").isNull(), F.col("id_room"))
@@ -101,39 +101,14 @@ def room_reassignment(spark: SparkSession, source: Source) -> DataFrame:
     rooms = t["room"].where("id_room is not null").select(
         "id_room", F.when(shared, F.col("id_hotel")).alias("hotel"), F.when(shared, F.col("price")).alias("rate"), sole.alias("sole")
     )
-    group_key = F.struct(*group).alias("group")
-    rooms = rooms.select("id_room", group_key)
-    stays = t["booking"].where(F.col("check_out_date") > F.col("check_in_date")).join(rooms, "id_room")
-    stays = spread(stays.select("group", "id_room", "id_booking", "check_in_date", "check_out_date"), "group")
-
-    earlier = Window.partitionBy("group", "id_room").orderBy("check_in_date", "id_booking").rowsBetween(Window.unboundedPreceding, -1)
-    clash = F.coalesce(F.max("check_out_date").over(earlier) > F.col("check_in_date"), F.lit(False))
-    stays = stays.select("group", "id_room", "id_booking", "check_in_date", "check_out_date", clash.alias("clash"))
-
-    days = stays.groupBy("group", "check_in_date").agg(F.max("check_out_date").alias("last"), F.max("clash").alias("clash"))
-    by_day = Window.partitionBy("group").orderBy("check_in_date")
-    before = F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("before", before).withColumn(
-        "period", F.when(F.col("before").isNull() | (F.col("check_in_date") >= F.col("before")), F.col("check_in_date"))
+    stays = t["booking"].where(F.col("check_out_date") > F.col("check_in_date")).join(rooms, "id_room").select(
+        *group,
+        "id_room",
+        "id_booking",
+        F.unix_date("check_in_date").alias("arrival"),
+        F.unix_date("check_out_date").alias("departure"),
     )
-    days = days.withColumn("period", F.max("period").over(by_day))
-    days = days.withColumn("clash", F.max("clash").over(Window.partitionBy("group", "period")))
-    stays = stays.drop("clash").join(days.select("group", "check_in_date", "period", "clash"), ["group", "check_in_date"])
-
-    settled = stays.where("not clash").select("id_booking", F.col("id_room").alias("booked_room"), F.col("id_room").alias("given_room"))
-    house = rooms.groupBy("group").agg(F.collect_set("id_room").alias("rooms"))
-    heads = days.where("clash").select("group", "period").distinct().join(house, "group")
-    none = F.lit(None).cast("long")
-    queue = heads.select("group", "period", "rooms", none.alias("id_booking"), none.alias("id_room"), none.alias("arrival"), none.alias("departure")).unionByName(
-        stays.where("clash").select(
-            "group",
-            "period",
-            F.lit(None).cast("array<long>").alias("rooms"),
-            "id_booking",
-            "id_room",
-            F.unix_date("check_in_date").cast("long").alias("arrival"),
-            F.unix_date("check_out_date").cast("long").alias("departure"),
-        )
-    )
-    ordered = queue.repartition("group", "period").sortWithinPartitions("group", "period", F.col("arrival").asc_nulls_first(), "id_booking")
-    return settled.unionByName(ordered.drop("group", "period").mapInPandas(_hand_out, GIVEN))
+    house = rooms.groupBy(*group).agg(F.collect_set("id_room").alias("rooms"))
+    queue = spread(house.unionByName(stays, allowMissingColumns=True), *group)
+    ordered = queue.sortWithinPartitions(*group, F.col("arrival").asc_nulls_first(), "id_booking")
+    return ordered.drop(*group).mapInArrow(_hand_out, GIVEN)

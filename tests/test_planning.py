@@ -97,6 +97,26 @@ def test_as_few_guests_as_possible_are_turned_away(spark):
     assert compared > 20
 
 
+def test_stays_are_dealt_out_by_group_once(spark):
+    source = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("room", "booking")}
+    plan = room_reassignment(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_rooms_are_given_despite_odd_rows(spark):
+    """Large keys stay exact, rooms listed twice count once, and rooms without a hotel or price are groups of their own."""
+    big, ten = 2**60 + 1, Decimal(10)
+    rooms = [(big, 1, ten), (big, 1, ten), (big + 2, 1, ten), (None, 1, ten), (5, None, ten), (6, None, ten), (7, 1, None)]
+    nights = [(big, 3), (big, 3), (big, 3), (5, 2), (5, 1), (6, 0), (6, None), (7, 1), (None, 1)]
+    bookings = [(big + i, None, room, DAY, None if n is None else DAY + datetime.timedelta(n)) for i, (room, n) in enumerate(nights)]
+    source = {"room": spark.createDataFrame(rooms, SCHEMAS["room"]), "booking": spark.createDataFrame(bookings, SCHEMAS["booking"])}
+    got = sorted(((i - big, booked, given) for i, booked, given in room_reassignment(spark, source).collect()), key=str)
+    # A room listed twice brings its stays twice.
+    assert [g[:2] for g in got] == [(0, big)] * 2 + [(1, big)] * 2 + [(2, big)] * 2 + [(3, 5), (4, 5), (7, 7)]
+    assert sorted((g[2] for g in got[:6]), key=str) == sorted([big, big + 2, None, None, None, None], key=str)
+    assert [g[2] for g in got[6:]] == [None, 5, 7]
+
+
 def test_forecast_beats_the_same_month_a_year_earlier(spark, sf001):
     table = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("booking", "room", "hotel")}
     as_of = datetime.date(2026, 1, 1)
