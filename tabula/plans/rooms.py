room_reassignment: find the lowest free room without looking at all

Symptom: room_reassignment did not finish within 240 s once one hotel had 60,000 rooms of one price, a fifth of all.
Evidence: A guest whose own room is taken gets the lowest free one, and every such guest looked through all free rooms of the group.
Fix: The free rooms also lie in a heap, which holds each room at most once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 556 s, shuffle 6.12 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.37 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5717 -> 2381 s, shuffle 37.05 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1018 -> 344 MB; with hot keys, at 1 GB of input CPU 1610 -> 641 s, shuffle 5.44 -> 1.55 GB, spill 0.52 -> 0.14 GB, read 0.67 -> 0.35 GB, longest task 149 -> 92 s, peak JVM execution memory of a task 1201 -> 906 MB.

@@ -24,6 +24,8 @@ class _Desk:
 
     def __init__(self, rooms: list[int]):
         self.free = set(rooms)
+        self.lowest = sorted(self.free)  # a heap of every free room, and of some taken since
+        self.listed = set(self.free)  # the rooms in that heap
         self.leaving: list[tuple] = []  # (departure, booking's number), first to leave on top
         self.longest: list[tuple] = []  # the same stays, last to leave on top
         self.inside: dict[int, tuple] = {}  # number -> (booking, booked room, given room)
@@ -34,13 +36,26 @@ class _Desk:
         while self.leaving and self.leaving[0][0] <= day:
             stay = self.inside.pop(heapq.heappop(self.leaving)[1], None)
             if stay:
-                self.free.add(stay[2])
+                self._vacate(stay[2])
                 yield stay
 
+    def _vacate(self, room: int) -> None:
+        self.free.add(room)
+        if room not in self.listed:
+            self.listed.add(room)
+            heapq.heappush(self.lowest, room)
+
+    def _lowest_free(self) -> int:
+        while True:
+            room = heapq.heappop(self.lowest)
+            self.listed.remove(room)
+            if room in self.free:
+                return room
+
     def arrive(self, booking: int, booked: int, departure: int) -> Iterator[tuple]:
         """Give the stay a room. If all are taken, whoever would leave last is turned away."""
         if self.free:
-            room = booked if booked in self.free else min(self.free)
+            room = booked if booked in self.free else self._lowest_free()
             self.free.remove(room)
         else:
             while self.longest[0][1] not in self.inside:

@@ -9,7 +9,7 @@ from compare import assert_same_rows
 
 from tabula.operators.fronts import unbeaten
 from tabula.plans.forecast import arrivals_forecast
-from tabula.plans.rooms import room_reassignment
+from tabula.plans.rooms import _Desk, room_reassignment
 from tabula.plans.vehicles import UNBEATEN_VEHICLES_SQL, unbeaten_vehicles
 from tabula.sources import SCHEMAS
 
@@ -147,3 +147,19 @@ def test_forecast_follows_seasons_and_new_hotels(spark):
         assert {h for h, _ in got} == hotels
         if hotels:
             assert abs(got[1, 7] / got[1, 1] - 3) < 0.01 and abs(got[1, 1] - 100) < 2 and abs(got[2, 2] - 2) < 0.1
+
+
+def test_guests_without_their_room_get_the_lowest_free_one():
+    """Also after rooms were left and taken again, in any order."""
+    rng = random.Random(3)
+    rooms = rng.sample(range(1000), 40)
+    desk, free = _Desk(rooms), set(rooms)
+    for day in range(400):
+        free |= {given for _, _, given in desk.left_by(day)}
+        for _ in range(min(len(free), rng.randint(0, 5))):
+            booked = rng.choice(rooms)
+            assert not list(desk.arrive(day, booked, day + rng.randint(1, 20)))
+            given = desk.inside[desk.arrived][2]
+            assert given == (booked if booked in free else min(free))
+            free.remove(given)
+        assert free == desk.free and len(desk.lowest) == len(desk.listed) <= len(rooms)
