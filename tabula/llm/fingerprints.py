op13_document_fingerprints: count words inside their text

Symptom: op13_document_fingerprints spilled 277 MB to disk over 0.1 GB of documents.
Evidence: Words were counted in one table per task, with a row for every word of every text in it. That table took up to 959 MB of a task's memory.
Fix: The words of a text are sorted and counted inside its own row, so a task holds the words of one text at a time. Rows with equal keys still count as one text.
Effect: at 0.6 GB of input CPU 921 -> 681 s, shuffle 0.90 -> 0.90 GB, spill 4.87 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 2655 -> 208 MB; at 6 GB of input CPU 7673 -> 5092 s, shuffle 8.97 -> 8.97 GB, spill 47.16 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 76 -> 42 s, peak JVM execution memory of a task 3630 -> 209 MB; with hot keys, at 0.6 GB of input CPU 529 -> 395 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 1550 -> 141 MB.

@@ -42,10 +42,20 @@ def sample_texts(texts: DataFrame, *keys: str, text_column: str = "text", sample
     Rows already dealt by some of the keys are not shuffled again. Words are runs of
     characters other than blanks. Null, empty and blank texts are all the same text of one
     empty word.
+
+    Words are counted inside their text: a task holds the words of one text at a time, not a
+    table of the words of all its texts.
     """
-    parts = F.split(F.btrim(F.coalesce(text_column, F.lit("")), F.lit(_BLANKS)), f"[{_BLANKS}]+")
-    words = texts.select(*keys, F.explode(parts).alias("__word")).select(*keys, F.xxhash64("__word").alias("__word"))
-    weights = words.groupBy(*keys, "__word").agg(F.count(F.lit(1)).cast("double").alias("__weight"))
+    texts = texts.groupBy(*keys).agg(F.collect_list(F.coalesce(text_column, F.lit(""))).alias("__texts"))
+    parts = F.flatten(F.transform("__texts", lambda text: F.split(F.btrim(text, F.lit(_BLANKS)), f"[{_BLANKS}]+")))
+    words = texts.select(*keys, F.sort_array(F.transform(parts, lambda part: F.xxhash64(part))).alias("__words"))
+    # Equal words are neighbours now. Each run of them ends at the end or where another word follows.
+    size, word = F.size("__words"), lambda i: F.get("__words", i)
+    ends = F.filter(F.sequence(F.lit(1), size), lambda end: (end == size) | (word(end) != word(end - 1)))
+    runs = words.select(*keys, "__words", ends.alias("__ends"))
+    weight = lambda end, i: (end - F.coalesce(F.get("__ends", i - 1), F.lit(0))).cast("double")
+    counted = F.transform("__ends", lambda end, i: F.struct(word(end - 1).alias("__word"), weight(end, i).alias("__weight")))
+    weights = runs.select(*keys, F.inline(counted))
     winners = weights.groupBy(*keys).agg(*[F.min(_race_time("__word", "__weight", i)).alias(f"__{i}") for i in range(samples)])
     digits = [F.lpad(F.hex(F.xxhash64(f"__{i}").bitwiseAND(F.lit(16**DIGITS - 1))), DIGITS, "0") for i in range(samples)]
     return winners.select(*keys, F.concat(*digits).alias("fingerprint"))

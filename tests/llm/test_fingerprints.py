@@ -1,11 +1,12 @@
 """Fingerprints against the exact similarity of word counts."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tabula.llm.fingerprints import SAMPLES, fingerprint_documents, likeness
+from tabula.llm.fingerprints import SAMPLES, fingerprint_documents, likeness, sample_texts
 
 
 def similarity(a: str, b: str) -> float:
@@ -40,3 +41,13 @@ def test_every_row_comes_back_and_equal_texts_agree(spark):
     assert by_id[1] == by_id[2] == by_id[4] and by_id[5] == by_id[6] == by_id[7]
     assert len({by_id[i] for i in (1, 3, 5, 8, None)}) == 5 and {len(f) for f in by_id.values()} == {4 * SAMPLES}
     assert fingerprint_documents(docs.limit(0)).count() == 0
+
+
+def test_words_are_counted_inside_their_text(spark):
+    """A table of the words of all texts would fill a task's memory. Rows with equal keys are one text."""
+    rows = [(1, "a b"), (1, "b c\tc"), (2, "c b a c b"), (3, "a b"), (None, None), (None, "a"), (4, " a"), (4, ""), (5, ""), (6, None)]
+    found = sample_texts(spark.createDataFrame(rows, "id long, text string"), "id")
+    assert not re.search(r"keys=\[[^]]*__word", found._jdf.queryExecution().executedPlan().toString())
+    by_id = dict(map(tuple, found.collect()))
+    assert len(by_id) == 7 and by_id[1] == by_id[2] and by_id[None] == by_id[4] and by_id[5] == by_id[6]
+    assert len(set(by_id.values())) == 4
